@@ -18,6 +18,8 @@ from pricepanel.config import NUM
 
 # A plain decimal number: optional minus, digits, optional point and digits.
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# The same, with surrounding white space allowed.
+PADDED_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
 # Amount text written with a decimal comma: 1-3 digits, groups of a point and
 # three digits, a comma and one or two digits.
 DECIMAL_COMMA = r"^-?[0-9]{1,3}(\.[0-9]{3})*,[0-9]{1,2}$"
@@ -37,23 +39,24 @@ def _trim_space(c: Column) -> Column:
 
 
 def amount_text(c: Column | str) -> Column:
-    """Amount text with every comma deleted and surrounding white space trimmed."""
-    return _trim_space(F.regexp_replace(_col(c), ",", ""))
+    """Amount text with every comma deleted (a literal replace, no regex)."""
+    return F.replace(_col(c), F.lit(","), F.lit(""))
 
 
 def is_plain_number(c: Column | str) -> Column:
-    """True when the text, once cleaned, is a plain decimal number; NULL for NULL."""
-    return amount_text(c).rlike(PLAIN_NUMBER)
+    """True when the text, commas deleted and white space trimmed, is a plain decimal number."""
+    return amount_text(c).rlike(PADDED_NUMBER)
 
 
 def parse_amount(c: Column | str) -> Column:
     """Amount text to ``decimal(38,9)``: commas are thousands separators.
 
     ``1,234.5`` is 1234.5, ``1.234,56`` is 1.23456 and junk such as ``-`` or
-    ``n.a.`` is NULL.
+    ``n.a.`` is NULL. The pattern allows surrounding white space, which the
+    cast trims, so the text is scanned once by the regex and once by the cast.
     """
     s = amount_text(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(NUM)).cast(NUM)
+    return F.when(s.rlike(PADDED_NUMBER), s.try_cast(NUM)).cast(NUM)
 
 
 def parse_failed(c: Column | str) -> Column:
