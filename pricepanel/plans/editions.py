@@ -144,12 +144,13 @@ def freshness_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per lookup country: latest current price week, latest load and weeks behind the newest week."""
     p = Panel(spark, root)
     current = p.modern_current_raw("gross").select(*KEY, "loaded_at").unionByName(p.modern_current_raw("net").select(*KEY, "loaded_at"))
-    newest = current.select(F.max("date")).scalar()
     per_country = current.groupBy("country_code").agg(F.max("date").alias("latest_date"), F.max("loaded_at").alias("latest_load"))
+    # One row per country code seen: a global window over this small result finds the newest week.
+    newest = F.max("latest_date").over(Window.partitionBy())
     return (
         p.lookup.select("country_code")
-        .join(per_country, "country_code", "left")
-        .withColumn("weeks_behind", F.floor(F.datediff(newest, F.col("latest_date")) / 7).cast("long"))
+        .join(per_country.withColumn("_newest", newest), "country_code", "left")
+        .select("country_code", "latest_date", "latest_load", F.floor(F.datediff("_newest", "latest_date") / 7).cast("long").alias("weeks_behind"))
     )
 
 

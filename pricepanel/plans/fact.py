@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.plans.panel import Panel
+from pricepanel.plans.series import value_days_before
 from pricepanel.plans.reference_sql import FACT_ROWS_SQL
 
 
@@ -61,10 +62,8 @@ def exchange_rate_history(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("date", "country_code")
         .agg(F.avg("euro_exch_rate").cast("double").alias("rate"), F.count("*").alias("rates"))
     )
-    prev = rates.select(F.date_add("date", 7).alias("date"), "country_code", F.col("rate").alias("previous_rate"))
     return (
-        rates.join(prev, ["date", "country_code"], "left")
-        .select("date", "country_code", "rate", "rates", "previous_rate")
+        rates.select("date", "country_code", "rate", "rates", value_days_before(7, ["country_code"], "rate").alias("previous_rate"))
         .withColumn(
             "change_pct",
             F.when(F.col("previous_rate") != 0, F.try_divide(100 * (F.col("rate") - F.col("previous_rate")), F.col("previous_rate"))),

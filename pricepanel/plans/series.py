@@ -295,16 +295,14 @@ ERA_BOUNDARY_JUMP_SQL = with_series(
 
 def latest_prices_of(series: DataFrame) -> DataFrame:
     """Latest date and value of each series, and its lag in weeks behind the newest series."""
-    newest = series.select(F.max("date")).scalar()
-    return (
-        series.groupBy(*SERIES)
-        .agg(F.max(F.struct("date", "price")).alias("_l"))
-        .select(
-            *SERIES,
-            F.col("_l.date").alias("latest_date"),
-            F.col("_l.price").alias("price"),
-            F.floor(F.datediff(newest, F.col("_l.date")) / 7).cast("long").alias("weeks_behind"),
-        )
+    per_series = series.groupBy(*SERIES).agg(F.max(F.struct("date", "price")).alias("_l"))
+    # One row per series: a global window over this small result finds the newest date.
+    newest = F.max("_l.date").over(Window.partitionBy())
+    return per_series.select(
+        *SERIES,
+        F.col("_l.date").alias("latest_date"),
+        F.col("_l.price").alias("price"),
+        F.floor(F.datediff(newest, F.col("_l.date")) / 7).cast("long").alias("weeks_behind"),
     )
 
 
@@ -352,15 +350,20 @@ PRICE_AS_OF_SQL = with_series(
 )
 
 
-def _shifted(series: DataFrame, days: int, name: str) -> DataFrame:
-    return series.select(*SERIES, F.date_add("date", days).alias("date"), F.col("price").alias(name))
+def value_days_before(days: int, keys: list[str] = SERIES, value: str = "price") -> Column:
+    """The same series' value exactly ``days`` days earlier, NULL if none.
+
+    A range frame of exactly one day offset over the series ordered by day
+    number: one pass, no self-join, and at most one row per day in the frame.
+    """
+    w = Window.partitionBy(*keys).orderBy(_days("date")).rangeBetween(-days, -days)
+    return F.max(value).over(w)
 
 
 def weekly_change_rows(series: DataFrame) -> DataFrame:
     """Each value against the same series 7 days earlier."""
     return (
-        series.join(_shifted(series, 7, "previous_price"), SERIES + ["date"], "left")
-        .select("date", *SERIES, "price", "previous_price")
+        series.select("date", *SERIES, "price", value_days_before(7).alias("previous_price"))
         .withColumn("change", F.col("price") - F.col("previous_price"))
         .withColumn("change_pct", _ratio(100 * F.col("change"), F.col("previous_price")))
     )
@@ -381,10 +384,9 @@ WEEKLY_PRICE_CHANGE_SQL = with_series(_WEEKLY_CHANGE_BODY)
 
 def yoy_price_change(spark: SparkSession, root: str) -> DataFrame:
     """Each value against the same series 364 days (52 weeks) earlier."""
-    series = _series(spark, root)
     return (
-        series.join(_shifted(series, 364, "year_ago_price"), SERIES + ["date"], "left")
-        .select("date", *SERIES, "price", "year_ago_price")
+        _series(spark, root)
+        .select("date", *SERIES, "price", value_days_before(364).alias("year_ago_price"))
         .withColumn("change_pct", _ratio(100 * (F.col("price") - F.col("year_ago_price")), F.col("year_ago_price")))
     )
 
@@ -435,12 +437,14 @@ MOVING_AVERAGE_PRICES_SQL = with_series(
 
 def robust_outliers(spark: SparkSession, root: str, k: float = 5.0) -> DataFrame:
     """Values more than ``k`` median absolute deviations from their series' median."""
-    series = _series(spark, root)
-    med = series.groupBy(*SERIES).agg(F.median("price").alias("median"))
-    dev = series.join(med, SERIES).withColumn("_dev", F.abs(F.col("price") - F.col("median")))
-    mad = dev.groupBy(*SERIES).agg(F.median("_dev").alias("mad"))
+    whole = Window.partitionBy(*SERIES)
+    dev = (
+        _series(spark, root)
+        .withColumn("median", F.median("price").over(whole))
+        .withColumn("_dev", F.abs(F.col("price") - F.col("median")))
+    )
     return (
-        dev.join(mad, SERIES)
+        dev.withColumn("mad", F.median("_dev").over(whole))
         .where((F.col("mad") > 0) & (F.col("_dev") > k * F.col("mad")))
         .select("date", *SERIES, "price", "median", "mad", ((F.col("price") - F.col("median")) / F.col("mad")).alias("score"))
     )
@@ -457,10 +461,12 @@ ROBUST_OUTLIERS_SQL = with_series(
 
 def price_index_rebased(spark: SparkSession, root: str, base_date: str = "2005-01-03") -> DataFrame:
     """Every series indexed to 100 at ``base_date``; series without a base value drop."""
-    series = _series(spark, root)
-    base = series.where(F.col("date") == F.lit(base_date).cast("date")).select(*SERIES, F.col("price").alias("_base"))
-    return series.join(base, SERIES).select(
-        "date", *SERIES, "price", _ratio(100 * F.col("price"), F.col("_base")).alias("price_index")
+    at_base = F.max(F.when(F.col("date") == F.lit(base_date).cast("date"), F.col("price"))).over(Window.partitionBy(*SERIES))
+    return (
+        _series(spark, root)
+        .withColumn("_base", at_base)
+        .where(F.col("_base").isNotNull())
+        .select("date", *SERIES, "price", _ratio(100 * F.col("price"), F.col("_base")).alias("price_index"))
     )
 
 
@@ -472,10 +478,10 @@ PRICE_INDEX_REBASED_SQL = with_series(
 
 def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean deviation from the yearly mean per ISO week of the year, per series."""
-    series = _series(spark, root).withColumn("_year", F.year("date"))
-    yearly = series.groupBy(*SERIES, "_year").agg(F.avg("price").alias("_mean"))
+    yearly = Window.partitionBy(*SERIES, F.year("date"))
     return (
-        series.join(yearly, SERIES + ["_year"])
+        _series(spark, root)
+        .withColumn("_mean", F.avg("price").over(yearly))
         .withColumn("_deviation", _ratio(F.col("price"), F.col("_mean")) - 1)
         .groupBy(*SERIES, F.weekofyear("date").alias("iso_week"))
         .agg(F.avg("_deviation").alias("avg_deviation"), F.count("*").alias("years"))
@@ -613,10 +619,9 @@ def next_week_forecast(spark: SparkSession, root: str, window_weeks: int = 26, m
     ``x`` is weeks relative to the latest date, so the forecast is ``a + b``.
     The fit is closed-form sums in one aggregate: no Python, no per-series task.
     """
-    s = _series(spark, root)
-    latest = s.groupBy(*SERIES).agg(F.max("date").alias("_latest"))
     pts = (
-        s.join(latest, SERIES)
+        _series(spark, root)
+        .withColumn("_latest", F.max("date").over(Window.partitionBy(*SERIES)))
         .where(F.col("date") >= F.date_sub("_latest", (window_weeks - 1) * 7))
         .withColumn("_x", F.datediff("date", "_latest") / 7.0)
     )
