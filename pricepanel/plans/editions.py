@@ -3,7 +3,7 @@
 The *current* rows of a side are the rows of the newest edition of each
 (date, country) key (:func:`pricepanel.operators.editions.current_rows`).
 The current tables are kept by merge: applying editions rewrites only the
-month partitions their keys fall in, and re-applying an edition replaces its
+year partitions their keys fall in, and re-applying an edition replaces its
 own earlier rows, so merges are idempotent and independent of load order.
 """
 
@@ -22,7 +22,13 @@ from pricepanel.sources import sinks
 SIDES = ("gross", "net")
 KEY = ["date", "country_code"]
 CONTENT = ["exchange_rate", *PRODUCTS]
-PARTITION = "month"
+PARTITION = "year"
+# Current tables hold about one row per week and country, so they grow with the
+# calendar, not with the landed volume; year partitions stay small.
+
+
+def partition_value(date_col: str = "date"):
+    return F.year(date_col)
 MODERN_PRICES_SQL_COLUMNS = ", ".join(MODERN_COLUMNS)
 
 
@@ -32,16 +38,16 @@ MODERN_PRICES_SQL_COLUMNS = ", ".join(MODERN_COLUMNS)
 def merge_editions(spark: SparkSession, incoming: DataFrame, target: str, scratch: str) -> None:
     """Upsert landed rows of one side into its current table at ``target``.
 
-    Only month partitions holding a key of ``incoming`` are read and
+    Only year partitions holding a key of ``incoming`` are read and
     rewritten. Rows already applied from the same editions are replaced, so
     applying an edition twice changes nothing.
     """
-    rows = keyed_rows(incoming).select(*MODERN_COLUMNS).withColumn(PARTITION, F.trunc("date", "month"))
+    rows = keyed_rows(incoming).select(*MODERN_COLUMNS).withColumn(PARTITION, partition_value())
     if sinks.path_exists(spark, target):
         existing = spark.read.parquet(target).select(*MODERN_COLUMNS, PARTITION)
-        months = rows.select(PARTITION).distinct()
+        touched = rows.select(PARTITION).distinct()
         reapplied = rows.select("edition_id").distinct()
-        kept = existing.join(months, PARTITION, "left_semi").join(reapplied, "edition_id", "left_anti")
+        kept = existing.join(touched, PARTITION, "left_semi").join(reapplied, "edition_id", "left_anti")
         rows = kept.select(*MODERN_COLUMNS, PARTITION).unionByName(rows)
     merged = current_rows(rows, KEY)
     sinks.merge_partitions(merged, target, PARTITION, scratch)

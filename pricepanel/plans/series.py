@@ -4,9 +4,11 @@ A *series* is one (country_code, product_name, taxes); its *value* at a date
 is the mean of the fact prices of that key (see
 :func:`pricepanel.operators.panel.series_values`). Series values hold at most
 one row per week, so windows partitioned by series are bounded by the
-calendar, not by data volume. Comparisons with a fixed lag (one week, one
-year) are equi-joins on the shifted date instead of windows, so they spread
-over all tasks by (series, date).
+calendar, not by data volume. Values a fixed lag earlier (one week, one
+year) come from a range frame of exactly that offset, and per-series
+statistics (medians, yearly means, base values) are window aggregates over
+the same partitioning, so a query makes one pass instead of joining the
+series back to itself.
 
 Every division goes through ``try_divide`` or a zero guard: under ANSI mode a
 double divided by zero raises.

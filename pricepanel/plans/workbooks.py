@@ -6,8 +6,6 @@ which replaces a table atomically, and return the committed table read back.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,12 +168,11 @@ def ingest_modern_gross_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ weekly job
 
-_HISTORY_NAME = re.compile(r"(\d{8})_(\d+)\.xlsx$")
-
-
 def newest_workbook(cells: DataFrame) -> DataFrame:
     """The history file with the latest publication date, ties to the greater id: one row."""
-    files = sheets.history_cells(cells).select("file").distinct()
+    # A per-file count the optimizer must keep, so the name parsing below runs once
+    # per file rather than once per cell.
+    files = sheets.history_cells(cells).groupBy("file").agg(F.count("*").alias("_cells")).where(F.col("_cells") > 0)
     date = F.regexp_extract("file", r"(\d{8})_(\d+)\.xlsx$", 1)
     ident = F.regexp_extract("file", r"(\d{8})_(\d+)\.xlsx$", 2)
     return (
@@ -208,7 +205,11 @@ def refresh_weekly(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     base = sinks.workspace(spark, root, "weekly")
     newest = newest_workbook(p.cells)
-    newest_cells = p.cells.join(newest.select("file"), "file", "left_semi")
+    # One file name: a literal filter reaches the Parquet reader's row-group statistics.
+    newest_file = newest.first()
+    if newest_file is None:
+        raise ValueError("no history workbook in the cells")
+    newest_cells = p.cells.where(F.col("file") == newest_file.file)
     for side in ("gross", "net"):
         rows, _ = sheets.extract_modern(newest_cells, side)
         sinks.publish_table(as_edition(rows, newest), f"{base}/modern_{side}")

@@ -19,7 +19,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _VERSION_PREFIX = "v="
@@ -99,24 +98,22 @@ def merge_partitions(
     target: str,
     partition_col: str,
     scratch: str,
-    spread: int = 16,
 ) -> None:
     """Write ``merged`` over the partitions it holds, leaving the others alone.
 
     ``merged`` holds the full new content of every partition it touches. It is
     staged first, because a table cannot be overwritten while the same job
-    reads it. Each partition value is spread over up to ``spread`` writing
-    tasks by a hash of the row, so a large partition is never written by one
-    task; adaptive execution coalesces the small ones.
+    reads it. The final write is rebalanced on the partition column: adaptive
+    execution splits a partition value too large for one task and coalesces
+    small ones, so neither one huge writer nor many tiny files result.
     """
     spark = merged.sparkSession
     staged = f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
     try:
-        rows = spark.read.parquet(staged)
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread))
         (
-            rows.repartition(F.col(partition_col), bucket)
+            spark.read.parquet(staged)
+            .hint("rebalance", partition_col)
             .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy(partition_col)
