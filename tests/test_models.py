@@ -69,3 +69,23 @@ def test_prices_long_is_sorted_and_republished(spark):
     assert first == again
     keys = [(-r.date.toordinal(), r.country_code or "") for r in first]
     assert keys == sorted(keys)
+
+
+def test_weekly_refresh_is_repeatable_and_reads_only(spark):
+    import hashlib
+    import os
+
+    root = sf_dir("sf0.001")
+
+    def digest(name):
+        with open(os.path.join(root, f"{name}.parquet"), "rb") as f:
+            return hashlib.sha256(f.read()).hexdigest()
+
+    before = {t: digest(t) for t in ("legacy_prices", "country_codes")}
+    first = sorted(map(tuple, workbooks.refresh_weekly(spark, root).collect()), key=repr)
+    again = sorted(map(tuple, workbooks.refresh_weekly(spark, root).collect()), key=repr)
+    assert first == again and len(first) > 0
+    assert {t: digest(t) for t in before} == before
+    newest = workbooks.newest_workbook(workbooks.Panel(spark, root).cells).first()
+    modern = [r for r in first if r[0] is not None and str(r[0]) >= "2005-01-01"]
+    assert modern, newest.file
