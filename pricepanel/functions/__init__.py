@@ -18,6 +18,9 @@ from pricepanel.functions.amounts import (
     parse_int_strict,
     resolve_currency,
     round_numeric,
+    utc_date,
+    utc_midnight,
+    utc_timestamp,
 )
 
 __all__ = [
@@ -38,4 +41,7 @@ __all__ = [
     "parse_int_strict",
     "resolve_currency",
     "round_numeric",
+    "utc_date",
+    "utc_midnight",
+    "utc_timestamp",
 ]

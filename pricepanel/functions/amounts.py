@@ -138,3 +138,18 @@ def parse_int_strict(c: Column | str, what: str = "value") -> Column:
     return F.when(c.isNull(), F.lit(None).cast("long")).when(
         ok, s.cast("long")
     ).otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)).cast("long"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_midnight(d: Column | str) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86_400)
+
+
+def utc_timestamp(text: str) -> Column:
+    """A ``YYYY-MM-DD HH:MM:SS`` literal read as UTC, whatever the session time zone."""
+    return F.lit(text if ("+" in text[10:] or text.endswith("Z")) else f"{text}+00:00").cast("timestamp")

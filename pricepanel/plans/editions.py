@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.config import MODERN_COLUMNS, PRODUCTS
+from pricepanel.functions import utc_date, utc_timestamp
 from pricepanel.operators.editions import current_rows, keyed_rows
 from pricepanel.operators.reshape import bounded_broadcast, stack_by_name
 from pricepanel.plans.panel import Panel
@@ -197,7 +198,7 @@ def _null_safe_equal(cols: list[str], left: str, right: str) -> Column:
 def changes_since(spark: SparkSession, root: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
     """Current rows inserted or updated by editions loaded after ``cutoff``."""
     p = Panel(spark, root)
-    limit = F.lit(cutoff).cast("timestamp")
+    limit = utc_timestamp(cutoff)
     parts = []
     for side in SIDES:
         raw = p.modern_raw(side)
@@ -287,7 +288,7 @@ def revision_stats_by_edition(spark: SparkSession, root: str, late_days: int = 3
         keys = ek.groupBy("edition_id").agg(F.count("*").alias("keys"), F.count_if(F.col("_prev").isNull()).alias("new_keys"))
         counts = rows.groupBy("edition_id", "loaded_at").agg(
             F.count("*").alias("rows"),
-            F.count_if(F.datediff(F.to_date("loaded_at"), F.col("date")) > late_days).alias("late_rows"),
+            F.count_if(F.datediff(utc_date("loaded_at"), F.col("date")) > late_days).alias("late_rows"),
         )
         out.append(
             counts.join(keys, "edition_id", "left")
@@ -364,7 +365,7 @@ def late_rows_by_edition(spark: SparkSession, root: str, late_days: int = 364) -
     """Per edition over both sides: rows, rows landing more than a year after their week, lateness range."""
     p = Panel(spark, root)
     rows = stack_by_name(*[p.modern_raw(s).where(F.col("date").isNotNull()).select("edition_id", "loaded_at", "date") for s in SIDES])
-    lateness = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    lateness = F.datediff(utc_date("loaded_at"), F.col("date"))
     return (
         rows.withColumn("_late", lateness)
         .groupBy("edition_id")

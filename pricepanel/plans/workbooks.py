@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.config import LEGACY_RAW_COLUMNS, MODERN_COLUMNS, MODERN_HEADERS, PRODUCTS
-from pricepanel.functions import is_plain_number
+from pricepanel.functions import is_plain_number, utc_midnight
 from pricepanel.functions.amounts import CELL_DATETIME
 from pricepanel.operators import editions, panel, sheets
 from pricepanel.operators.reshape import literal_map
@@ -187,7 +187,7 @@ def as_edition(rows: DataFrame, newest: DataFrame) -> DataFrame:
     """Extracted rows as one landed edition: the workbook id and its publication time."""
     return rows.join(newest, "file").select(
         F.col("ident").cast("long").alias("edition_id"),
-        F.col("published").cast("timestamp").alias("loaded_at"),
+        utc_midnight(F.col("published")).alias("loaded_at"),
         "date",
         "exchange_rate",
         "country_code",
