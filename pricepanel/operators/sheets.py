@@ -133,9 +133,10 @@ def split_stacked(cells: DataFrame, layout: StackedLayout, consistent: DataFrame
     """Rows of every block of consistent stacked sheets: ``(file, country_code, date, rate, products)``."""
     bounds = block_bounds(cells, layout).join(consistent, SHEET, "left_semi")
     labelled = bounds.join(label_cells(cells, layout), SHEET + ["n"])
-    rows = labelled.select(
-        *SHEET, "n", "label", "start", F.explode(F.sequence(F.col("start") - layout.header_offset, F.col("end"))).alias("row")
-    )
+    first_row = F.col("start") - layout.header_offset
+    # Blocks closer together than the gap have no data rows; sequence() would count down.
+    span = F.when(F.col("end") >= first_row, F.sequence(first_row, F.col("end"))).otherwise(F.array(first_row))
+    rows = labelled.select(*SHEET, "n", "label", "start", F.explode(span).alias("row"))
     sheet_cells = cells.where(F.col("sheet") == layout.sheet)
     placed = rows.join(sheet_cells, SHEET + ["row"])
     headers = placed.where(F.col("row") == F.col("start") - layout.header_offset).select(

@@ -652,3 +652,36 @@ NEXT_WEEK_FORECAST_SQL = with_series(
     "regr_intercept(price, x) + regr_slope(price, x) AS forecast, regr_slope(price, x) AS slope, count(*) AS points "
     "FROM p GROUP BY country_code, product_name, taxes, latest HAVING count(*) >= 8"
 )
+
+
+# ------------------------------------------------------------ convergence
+
+
+def price_convergence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether national prices converge: the yearly mean of the weekly cross-country
+    coefficient of variation, per product and tax flag, with its change from the year before.
+
+    Weeks with fewer than two countries or a zero mean carry no variation and are left out.
+    The year-over-year change is a lag over one row per year of a (product, tax flag).
+    """
+    weekly = (
+        _series(spark, root)
+        .groupBy(*_WEEK_GROUP)
+        .agg(F.count("*").alias("_n"), F.avg("price").alias("_mean"), F.stddev_samp("price").alias("_sd"))
+        .where((F.col("_n") >= 2) & (F.col("_mean") != 0))
+        .withColumn("_cv", F.try_divide(F.col("_sd"), F.col("_mean")))
+    )
+    yearly = weekly.groupBy("product_name", "taxes", F.year("date").alias("year")).agg(
+        F.avg("_cv").alias("avg_cv"), F.count("*").alias("weeks"), F.avg("_n").alias("avg_countries")
+    )
+    w = Window.partitionBy("product_name", "taxes").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("avg_cv").over(w))
+    return yearly.withColumn("cv_change", F.col("avg_cv") - prev)
+
+
+PRICE_CONVERGENCE_SQL = with_series(
+    ", wk AS (SELECT date, product_name, taxes, count(*) AS n, stddev_samp(price) / avg(price) AS cv FROM sv GROUP BY ALL "
+    "HAVING count(*) >= 2 AND avg(price) <> 0), "
+    "yr AS (SELECT product_name, taxes, CAST(year(date) AS INT) AS year, avg(cv) AS avg_cv, count(*) AS weeks, avg(n) AS avg_countries FROM wk GROUP BY ALL) "
+    "SELECT a.*, a.avg_cv - b.avg_cv AS cv_change FROM yr a LEFT JOIN yr b ON b.product_name = a.product_name AND b.taxes = a.taxes AND b.year = a.year - 1"
+)

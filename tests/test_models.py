@@ -35,6 +35,7 @@ CASES = [
     (series.missing_weeks, series.MISSING_WEEKS_SQL),
     (series.stale_price_runs, series.STALE_PRICE_RUNS_SQL),
     (series.latest_prices, series.LATEST_PRICES_SQL),
+    (series.price_convergence, series.PRICE_CONVERGENCE_SQL),
     (workbooks.sheet_layout_audit, workbooks.SHEET_LAYOUT_AUDIT_SQL),
     (workbooks.header_inventory, workbooks.HEADER_INVENTORY_SQL),
 ]
