@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pricepanel.config import MODERN_COLUMNS, PRODUCTS
 from pricepanel.functions import utc_date, utc_timestamp
@@ -19,6 +20,7 @@ from pricepanel.operators.reshape import bounded_broadcast, stack_by_name
 from pricepanel.plans.panel import Panel
 from pricepanel.plans.reference_sql import COMBINED_MODERN_SQL, current_rows_sql, staged_modern_sql
 from pricepanel.sources import sinks
+from pricepanel.sources.tables import MODERN_PRICES_SCHEMA
 
 SIDES = ("gross", "net")
 KEY = ["date", "country_code"]
@@ -30,6 +32,14 @@ PARTITION = "year"
 
 def partition_value(date_col: str = "date"):
     return F.year(date_col)
+
+
+CURRENT_SCHEMA = StructType(MODERN_PRICES_SCHEMA.fields + [StructField(PARTITION, IntegerType())])
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType = CURRENT_SCHEMA) -> DataFrame:
+    """A year-partitioned table read with its declared schema (it may hold no rows yet)."""
+    return spark.read.schema(schema).parquet(path)
 MODERN_PRICES_SQL_COLUMNS = ", ".join(MODERN_COLUMNS)
 
 
@@ -45,7 +55,7 @@ def merge_editions(spark: SparkSession, incoming: DataFrame, target: str, scratc
     """
     rows = keyed_rows(incoming).select(*MODERN_COLUMNS).withColumn(PARTITION, partition_value())
     if sinks.path_exists(spark, target):
-        existing = spark.read.parquet(target).select(*MODERN_COLUMNS, PARTITION)
+        existing = read_partitioned(spark, target).select(*MODERN_COLUMNS, PARTITION)
         touched = rows.select(PARTITION).distinct()
         reapplied = rows.select("edition_id").distinct()
         kept = existing.join(touched, PARTITION, "left_semi").join(reapplied, "edition_id", "left_anti")
@@ -59,7 +69,7 @@ def current_table_path(spark: SparkSession, root: str, side: str) -> str:
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MODERN_COLUMNS)
+    return read_partitioned(spark, path).select(*MODERN_COLUMNS)
 
 
 def merge_latest_editions(spark: SparkSession, root: str) -> DataFrame:

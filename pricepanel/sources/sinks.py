@@ -103,7 +103,8 @@ def merge_partitions(
 
     ``merged`` holds the full new content of every partition it touches. It is
     staged first, because a table cannot be overwritten while the same job
-    reads it. The final write is rebalanced on the partition column: adaptive
+    reads it; it is read back with its known schema, so an empty batch is a
+    no-op. The final write is rebalanced on the partition column: adaptive
     execution splits a partition value too large for one task and coalesces
     small ones, so neither one huge writer nor many tiny files result.
     """
@@ -112,7 +113,8 @@ def merge_partitions(
     merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
     try:
         (
-            spark.read.parquet(staged)
+            spark.read.schema(merged.schema)
+            .parquet(staged)
             .hint("rebalance", partition_col)
             .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")

@@ -79,3 +79,38 @@ def test_workbook_decoder():
         ("history/x.xlsx", "Prices, QU", 3, 4, "True"),
         ("history/x.xlsx", "Prices, QU", 3, 5, "N.A"),
     ]
+
+
+def test_fact_upsert_resumes_and_applies_late_editions(spark, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from pricepanel.sources import sinks
+
+    root = sf_dir("sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Split each landed table into four files by edition; the file order is not load order.
+    batches = {}
+    for side in ("gross", "net"):
+        table = pq.read_table(f"{root}/modern_{side}.parquet")
+        bucket = pc.bit_wise_and(table["edition_id"], 3)
+        for k in (3, 0, 2, 1):
+            batches.setdefault(k, []).append((side, table.filter(pc.equal(bucket, k))))
+    base = sinks.workspace(spark, str(tmp_path), "upsert")
+    job = jobs.FactUpsert(spark, root, base)
+
+    def stream():
+        return jobs.landed_stream(spark, str(landing), "gross", 1).unionByName(jobs.landed_stream(spark, str(landing), "net", 1))
+
+    order = [3, 0, 2, 1]
+    for k in order[:2]:
+        for side, part in batches[k]:
+            pq.write_table(part, landing / f"modern_{side}_{k}.parquet")
+    job.run(stream(), f"{base}/checkpoint")
+    # Stop, land the rest, and restart from the same checkpoint.
+    for k in order[2:]:
+        for side, part in batches[k]:
+            pq.write_table(part, landing / f"modern_{side}_{k}.parquet")
+    job.run(stream(), f"{base}/checkpoint")
+    assert_same_rows(job.fact(), models.PRICES_LONG_SQL, root)
