@@ -218,13 +218,14 @@ def refresh_weekly(spark: SparkSession, root: str) -> DataFrame:
     staged = {s: panel.stage_modern(editions.current_rows(df)) for s, df in (("gross", gross), ("net", net))}
     combined = panel.combine_modern(staged["gross"], staged["net"])
     harmonized = p.legacy_harmonized
-    for name, view in (
-        ("stg_modern_gross", staged["gross"]),
-        ("stg_modern_net", staged["net"]),
-        ("stg_legacy_prices", p.legacy_staged),
-        ("harmonized_legacy_prices", harmonized),
-        ("combined_modern_prices", combined),
-    ):
-        view.createOrReplaceTempView(name)
+    sinks.publish_views(
+        {
+            "stg_modern_gross": staged["gross"],
+            "stg_modern_net": staged["net"],
+            "stg_legacy_prices": p.legacy_staged,
+            "harmonized_legacy_prices": harmonized,
+            "combined_modern_prices": combined,
+        }
+    )
     sinks.publish_table(panel.fact_rows(harmonized, combined, p.lookup), f"{base}/prices_long")
     return panel.order_latest_first(sinks.read_published(spark, f"{base}/prices_long"))

@@ -84,6 +84,12 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     return path
 
 
+def publish_views(models: dict[str, DataFrame]) -> None:
+    """Expose lazily built models as temporary views for SQL; no data moves."""
+    for name, df in models.items():
+        df.createOrReplaceTempView(name)
+
+
 def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
     """The newest committed version of a table written by :func:`publish_table`."""
     versions = committed_versions(spark, target)
