@@ -18,7 +18,7 @@ from pricepanel.operators.editions import keyed_rows
 from pricepanel.operators.reshape import stack_by_name
 from pricepanel.plans.panel import Panel
 from pricepanel.plans.reference_sql import with_series
-from pricepanel.plans.series import SERIES, annual_average_prices, weekly_change_rows
+from pricepanel.plans.series import SERIES, annual_average_prices, value_days_before, weekly_change_rows
 from pricepanel.operators.grouped import average_linkage_clusters, pair_correlations, price_tiers_of_group
 
 MAX_COUNTRIES = 1_000
@@ -145,14 +145,23 @@ def price_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0)
     by the robust deviation (1.4826 x MAD) into ``score``; ``is_anomaly`` marks
     ``|score| > threshold``. Series with a zero deviation score only exact
     repeats of their usual change.
+
+    One pass over the series: the weekly change comes from a range frame of
+    exactly seven days, the median and MAD are window aggregates over the
+    series, and each landed amount joins the series row of the week before,
+    which carries both the previous value and the model.
     """
     p = Panel(spark, root)
+    whole = Window.partitionBy(*SERIES)
     s = p.series.where(F.col("price") > 0)
-    prev = s.select(*SERIES, F.date_add("date", 7).alias("date"), F.col("price").alias("previous_price"))
-    changes = s.join(prev, SERIES + ["date"]).withColumn("_lc", F.log(F.col("price") / F.col("previous_price")))
-    med = changes.groupBy(*SERIES).agg(F.median("_lc").alias("median_change"))
-    mad = changes.join(med, SERIES).groupBy(*SERIES, "median_change").agg(F.median(F.abs(F.col("_lc") - F.col("median_change"))).alias("mad_change"))
-    names = {p_: PRODUCT_NAMES[p_] for p_ in PRODUCTS}
+    lc = F.log(F.col("price") / value_days_before(7))
+    model = (
+        s.withColumn("_lc", lc)
+        .withColumn("median_change", F.median("_lc").over(whole))
+        .withColumn("mad_change", F.median(F.abs(F.col("_lc") - F.col("median_change"))).over(whole))
+        .select(*SERIES, F.date_add("date", 7).alias("date"), F.col("price").alias("previous_price"), "median_change", "mad_change")
+    )
+    names = {x: PRODUCT_NAMES[x] for x in PRODUCTS}
     landed = []
     for side in ("gross", "net"):
         cells = F.array(*[F.struct(F.lit(names[x]).alias("product_name"), F.col(x).alias("amount")) for x in PRODUCTS])
@@ -162,14 +171,13 @@ def price_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0)
             ).select("edition_id", "side", "taxes", "date", "country_code", "_c.product_name", F.col("_c.amount").cast("double").alias("price"))
         )
     rows = stack_by_name(*landed).where(F.col("price") > 0)
-    scored = rows.join(prev, SERIES + ["date"]).join(mad, SERIES)
-    lc = F.log(F.col("price") / F.col("previous_price"))
+    scored = rows.join(model.where(F.col("mad_change").isNotNull()), SERIES + ["date"])
+    change = F.log(F.col("price") / F.col("previous_price"))
     spread = 1.4826 * F.col("mad_change")
-    score = F.when(spread > 0, F.try_divide(lc - F.col("median_change"), spread)).when(lc == F.col("median_change"), F.lit(0.0))
+    score = F.when(spread > 0, F.try_divide(change - F.col("median_change"), spread)).when(change == F.col("median_change"), F.lit(0.0))
     return scored.select(
         "edition_id", "side", "date", "country_code", "product_name", "taxes", "price", "previous_price",
         (F.col("previous_price") * F.exp("median_change")).alias("expected_price"),
         score.alias("score"),
         F.coalesce(F.abs(score) > threshold, F.lit(True)).alias("is_anomaly"),
     )
-
