@@ -82,3 +82,19 @@ def test_approx_distinct_within_two_percent(spark):
             keys, rows = got[(side, r.year)]
             assert rows == r.n
             assert abs(keys - r.k) <= 0.02 * r.k
+
+
+def test_lateness_does_not_depend_on_the_session_time_zone(spark):
+    from compare import assert_same_rows
+
+    root = sf_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(editions.late_rows_by_edition(spark, root), editions.LATE_ROWS_BY_EDITION_SQL, root)
+        assert_same_rows(
+            editions.revision_stats_by_edition(spark, root).drop("loaded_at"),
+            editions.REVISION_STATS_BY_EDITION_SQL.replace("c.loaded_at, c.rows", "c.rows"),
+            root,
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
