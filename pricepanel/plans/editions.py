@@ -282,31 +282,41 @@ REVISION_HISTORY_SQL = _revision_sql("modern_gross", "gross") + " UNION ALL " +
 
 
 def revision_stats_by_edition(spark: SparkSession, root: str, late_days: int = 364) -> DataFrame:
-    """Per edition and side: rows, keys, first-seen keys, revised keys and late rows."""
+    """Per edition and side: rows, keys, first-seen keys, revised keys and late rows.
+
+    One scan per side: rows are first reduced to one row per (key, edition)
+    holding its row count, late-row count and the set of its amount tuples
+    (as JSON, so NULL equals NULL). A lag over the key's editions, ordered by
+    load, gives the previous edition's set; the key is revised when one of its
+    tuples is missing from that set. An edition whose rows carry more than one
+    load time is reported once, at its earliest.
+    """
     p = Panel(spark, root)
     out = []
     for side in SIDES:
         rows = keyed_rows(p.modern_staged(side))
-        ek = rows.select(*KEY, "edition_id", "loaded_at").distinct()
+        late = F.datediff(utc_date("loaded_at"), F.col("date")) > late_days
+        per_key = rows.groupBy(*KEY, "edition_id", "loaded_at").agg(
+            F.count("*").alias("_rows"),
+            F.count_if(late).alias("_late"),
+            F.collect_set(F.to_json(F.struct(*PRODUCTS))).alias("_tuples"),
+        )
         w = Window.partitionBy(*KEY).orderBy("loaded_at", "edition_id")
-        ek = ek.withColumn("_prev", F.lag("edition_id").over(w))
-        amounts = rows.select(*KEY, "edition_id", *PRODUCTS).distinct()
-        with_prev = amounts.join(ek.where(F.col("_prev").isNotNull()).select(*KEY, "edition_id", "_prev"), KEY + ["edition_id"])
-        earlier = amounts.select(*KEY, F.col("edition_id").alias("_prev"), *[F.col(c).alias(f"_e_{c}") for c in PRODUCTS])
-        match = [with_prev[c] == earlier[c] for c in KEY + ["_prev"]] + [with_prev[c].eqNullSafe(earlier[f"_e_{c}"]) for c in PRODUCTS]
-        revised = with_prev.join(earlier, match, "left_anti").select(*KEY, "edition_id").distinct().groupBy("edition_id").agg(F.count("*").alias("revised_keys"))
-        keys = ek.groupBy("edition_id").agg(F.count("*").alias("keys"), F.count_if(F.col("_prev").isNull()).alias("new_keys"))
-        counts = rows.groupBy("edition_id", "loaded_at").agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.datediff(utc_date("loaded_at"), F.col("date")) > late_days).alias("late_rows"),
+        prev = F.lag("_tuples").over(w)
+        flagged = per_key.withColumn("_prev", prev).withColumn(
+            "_revised",
+            F.col("_prev").isNotNull() & F.exists("_tuples", lambda t: ~F.array_contains(F.col("_prev"), t)),
         )
+        key = F.struct(*KEY)
         out.append(
-            counts.join(keys, "edition_id", "left")
-            .join(revised, "edition_id", "left")
-            .select(
-                "edition_id", F.lit(side).alias("side"), "loaded_at", "rows", "keys", "new_keys",
-                F.coalesce("revised_keys", F.lit(0)).cast("long").alias("revised_keys"), "late_rows",
-            )
+            flagged.groupBy("edition_id").agg(
+                F.min("loaded_at").alias("loaded_at"),
+                F.sum("_rows").alias("rows"),
+                F.count_distinct(key).alias("keys"),
+                F.count_distinct(F.when(F.col("_prev").isNull(), key)).alias("new_keys"),
+                F.count_distinct(F.when(F.col("_revised"), key)).alias("revised_keys"),
+                F.sum("_late").alias("late_rows"),
+            ).select("edition_id", F.lit(side).alias("side"), "loaded_at", "rows", "keys", "new_keys", "revised_keys", "late_rows")
         )
     return stack_by_name(*out)
 
@@ -321,8 +331,8 @@ def _revision_stats_sql(table: str, side: str) -> str:
         f"a AS (SELECT DISTINCT date, country_code, edition_id, {', '.join(PRODUCTS)} FROM r), "
         "rv AS (SELECT a.edition_id, count(DISTINCT (a.date, a.country_code)) AS revised_keys FROM a JOIN ek USING (date, country_code, edition_id) "
         f"WHERE ek.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM a e WHERE e.date = a.date AND e.country_code = a.country_code AND e.edition_id = ek.prev AND {same}) GROUP BY 1), "
-        "k AS (SELECT edition_id, count(*) AS keys, count(*) FILTER (WHERE prev IS NULL) AS new_keys FROM ek GROUP BY 1), "
-        "c AS (SELECT edition_id, loaded_at, count(*) AS rows, count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date > 364) AS late_rows FROM r GROUP BY ALL) "
+        "k AS (SELECT edition_id, count(DISTINCT (date, country_code)) AS keys, count(DISTINCT (date, country_code)) FILTER (WHERE prev IS NULL) AS new_keys FROM ek GROUP BY 1), "
+        "c AS (SELECT edition_id, min(loaded_at) AS loaded_at, count(*) AS rows, count(*) FILTER (WHERE CAST(loaded_at AS DATE) - date > 364) AS late_rows FROM r GROUP BY ALL) "
         f"SELECT c.edition_id, '{side}' AS side, c.loaded_at, c.rows, k.keys, k.new_keys, coalesce(rv.revised_keys, 0) AS revised_keys, c.late_rows "
         "FROM c LEFT JOIN k USING (edition_id) LEFT JOIN rv USING (edition_id))"
     )
