@@ -206,7 +206,13 @@ def _null_safe_equal(cols: list[str], left: str, right: str) -> Column:
 
 
 def changes_since(spark: SparkSession, root: str, cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
-    """Current rows inserted or updated by editions loaded after ``cutoff``."""
+    """Current rows inserted or updated by editions loaded after ``cutoff``.
+
+    Both current states (over all editions, and over editions loaded by the
+    cutoff) use the aggregate-plus-semi-join rule; a current row changed when a
+    NULL-safe anti-join on key and content finds no equal row before the cutoff.
+    ``cutoff`` is read as UTC.
+    """
     p = Panel(spark, root)
     limit = utc_timestamp(cutoff)
     parts = []
