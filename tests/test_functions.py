@@ -82,6 +82,7 @@ vats = st.decimals(min_value=Decimal("0"), max_value=Decimal("60"), places=2, al
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(amounts, rates, amounts, vats), min_size=1, max_size=40))
 def test_arithmetic_matches_python_decimal(spark, rows):
+    # Generated amounts, rates and VAT percentages.
     df = spark.createDataFrame(rows, "a decimal(38,9), r decimal(38,9), e decimal(38,9), v decimal(38,9)")
     got = df.select(
         convert_currency(F.col("a"), F.col("r"), F.lit(False)).alias("c"),
@@ -151,6 +152,7 @@ def test_legacy_golden_cases(spark):
 
 
 def test_legacy_dates_and_zero_rate(spark):
+    # Made-up rows around the era boundary, and one with a zero rate.
     rows = [
         _legacy_row("AT", "2", False, "2", date="2004-12-31"),
         _legacy_row("AT", "2", False, "2", date="2005-01-01"),
@@ -164,6 +166,7 @@ def test_legacy_dates_and_zero_rate(spark):
 
 
 def test_every_product_is_converted(spark):
+    # A made-up legacy row with every product's net price filled.
     values = {c: None for c in LEGACY_RAW_COLUMNS}
     values.update(bulletin_number=1, country_code="AT", exchange_rate="4", price_in_euros=False)
     import datetime as dt
