@@ -213,7 +213,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return qc.report(declared_checks(Panel(spark, root)))
 
 
-def _checks_sql(model: str, source: str, checks: list[tuple[str, str, str]]) -> str:
+def _report_sql(model: str, source: str, checks: list[tuple[str, str, str]]) -> str:
     counts = ", ".join(f"count(*) FILTER (WHERE {pred}) AS c{i}" for i, (_, _, pred) in enumerate(checks))
     rows = " UNION ALL ".join(f"SELECT '{model}' AS model, '{c}' AS column_name, '{n}' AS check_name, c{i} AS failures FROM t" for i, (c, n, _) in enumerate(checks))
     return f"(WITH t AS (SELECT {counts} FROM ({source})) {rows})"
@@ -229,12 +229,12 @@ def _neg(c: str) -> tuple[str, str, str]:
 
 QUALITY_REPORT_SQL = " UNION ALL ".join(
     [
-        _checks_sql("stage_legacy_prices", STAGED_LEGACY_SQL, [_nn(c) for c in ("bulletin_number", "date", "price_in_euros", "country_code")] + [_neg(c) for c in LEGACY_TEXT_COLUMNS]),
-        _checks_sql("stage_modern_gross", staged_modern_sql("modern_gross"), [_nn("date"), _nn("country_code")] + [_neg(c) for c in MODERN_TEXT_COLUMNS]),
-        _checks_sql("stage_modern_net", staged_modern_sql("modern_net"), [_nn("date"), _nn("country_code")] + [_neg(c) for c in MODERN_TEXT_COLUMNS]),
-        _checks_sql("harmonize_legacy_prices", HARMONIZED_LEGACY_SQL, [_nn("date"), _nn("country_code")] + [_neg(c) for c in LEGACY_TEXT_COLUMNS]),
-        _checks_sql("combine_modern_prices", COMBINED_MODERN_SQL, [_nn("date"), _nn("country_code")]),
-        _checks_sql(
+        _report_sql("stage_legacy_prices", STAGED_LEGACY_SQL, [_nn(c) for c in ("bulletin_number", "date", "price_in_euros", "country_code")] + [_neg(c) for c in LEGACY_TEXT_COLUMNS]),
+        _report_sql("stage_modern_gross", staged_modern_sql("modern_gross"), [_nn("date"), _nn("country_code")] + [_neg(c) for c in MODERN_TEXT_COLUMNS]),
+        _report_sql("stage_modern_net", staged_modern_sql("modern_net"), [_nn("date"), _nn("country_code")] + [_neg(c) for c in MODERN_TEXT_COLUMNS]),
+        _report_sql("harmonize_legacy_prices", HARMONIZED_LEGACY_SQL, [_nn("date"), _nn("country_code")] + [_neg(c) for c in LEGACY_TEXT_COLUMNS]),
+        _report_sql("combine_modern_prices", COMBINED_MODERN_SQL, [_nn("date"), _nn("country_code")]),
+        _report_sql(
             "prices_long",
             FACT_ROWS_SQL,
             [_nn(c) for c in ("date", "country_name", "country_code", "product_name", "price_units", "currency_code", "euro_exch_rate", "price", "taxes")]
