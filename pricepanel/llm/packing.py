@@ -69,23 +69,68 @@ def _add_curve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.append_column("curve", pa.array(_curve_keys(part.column("text"))))
 
 
+def _gathered(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries ``rows`` of lists that lie behind each other in ``values``, and where each begins (one more ends the last)."""
+    n = lengths[rows]
+    edges = np.concatenate([[0], np.cumsum(n)])
+    starts = np.cumsum(lengths) - lengths
+    return values[np.repeat(starts[rows] - edges[:-1], n) + np.arange(edges[-1])], edges
+
+
 class WordEncoder:
     """Token ids of whole texts, where each word between blanks is encoded once.
 
-    The tokenizer parts words at white space and no rule of it looks across, so a
-    text's ids are those of its words in a row.
+    The tokenizer ignores case, parts words at white space and letters from signs,
+    and no rule of it looks across. Up to the Latin letters, characters are composed
+    and Python's lower case is its own; other words it normalizes itself. So a text's ids are those of its words in a row,
+    and a word with a full stop or comma at its end has the ids of both.
     """
 
+    #: What stands between words that are encoded together; its id tells where a word ends.
+    BETWEEN = "~"
+
     def __init__(self, tokenizer_json: str, most_words: int = 400_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer_json), most_words
+        self.lower_case = Tokenizer.from_str(tokenizer_json)
+        self.lower_case.normalizer = normalizers.Sequence([])
+        (self.between,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has. The words are in lower case and composed characters."""
+        ids = np.array(self.lower_case.encode_batch_fast([f" {self.BETWEEN} ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(ids == self.between)
+        return np.delete(ids, cuts), np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        plain: dict[str, int] = {"": 0, ".": 1, ",": 2}
+        others: dict[str, int] = {}
+        parts = np.zeros((len(words), 2), np.int64)
+        for i, word in enumerate(words):
+            if max(word, default="") >= "\u0250" or self.BETWEEN in word or "<|" in word:
+                parts[i, 0] = -1 - others.setdefault(word, len(others))
+                continue
+            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                parts[i, 1] = plain[word[-1]]
+                word = word[:-1]
+            parts[i, 0] = plain.setdefault(word.lower(), len(plain))
+        parts[parts < 0] = len(plain) - 1 - parts[parts < 0]
+        listed = list(plain)
+        encoded = [self._encode_together(listed[i : i + 500]) for i in range(0, len(listed), 500)] + [self._encode_apart(list(others))]
+        ids, edges = _gathered(np.concatenate([x[0] for x in encoded]), np.concatenate([x[1] for x in encoded]), parts.ravel())
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, np.diff(edges[::2])])
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text's ids begin (one more entry ends the last)."""
         split = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
@@ -94,20 +139,12 @@ class WordEncoder:
         if len(self.known) > self.most_words:
             self._forget()
         words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.lengths = np.concatenate([self.lengths, np.array([len(x) for x in encoded], np.int64)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.uint32)])
-        lengths = np.append(self.lengths, 1)
-        starts = np.concatenate([[0], np.cumsum(lengths[:-1])])
-        number = np.fromiter((self.known[w] for w in words), np.int64, len(words))
-        row = np.insert(number[coded.indices.to_numpy()], bounds[1:], len(lengths) - 1)
-        n = lengths[row]
-        total = np.concatenate([[0], np.cumsum(n)])
-        ids = np.append(self.ids, np.uint32(end_id))[np.repeat(starts[row] - total[:-1], n) + np.arange(total[-1])]
-        return ids, total[bounds + np.arange(len(bounds))]
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        row = np.insert(number[coded.indices.to_numpy()], bounds[1:], len(self.lengths))
+        ids, edges = _gathered(np.append(self.ids, np.uint32(end_id)), np.append(self.lengths, 1), row)
+        return ids, edges[bounds + np.arange(len(bounds))]
 
 
 def _powers_of_two(n: int) -> list[int]:

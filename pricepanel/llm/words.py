@@ -107,7 +107,7 @@ class Words:
         return at, mix((sums[at + k] - sums[at]) * _power_table(_BASE_INVERSE, n)[at] + np.uint64(k))
 
 
-def portions(batch: pa.RecordBatch | pa.Table, column: str = "text", most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch | pa.Table, column: str = "text", most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into consecutive ones of about ``most_bytes`` of text, to bound memory; a longer text comes alone."""
     for part in [batch] if isinstance(batch, pa.RecordBatch) else batch.to_batches():
         sizes = pa.compute.fill_null(pa.compute.binary_length(part.column(column)), 0).to_numpy(zero_copy_only=False)
