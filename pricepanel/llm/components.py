@@ -13,7 +13,7 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest id, ``component``, that each ``id`` of ``links`` (``a``, ``b``) is connected with.
+    """The smallest id, ``component``, that each ``id`` of ``links`` (``a``, ``b``) is connected with. That id itself has no row.
 
     Every step hangs the neighbours of a node on the smallest of them, first the
     larger and then the smaller ones, until nothing changes. That takes about as many

@@ -63,6 +63,10 @@ def _window(words: Column, start: Column, length) -> Column:
     return F.array_join(F.slice(words, start + 1, length), " ")
 
 
+def _windows_from(words: Column, starts: Column, length: int) -> Column:
+    return F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(length).alias("length"), _window(words, s, length).alias("window")))
+
+
 def _windows_at_hits(text: Column, hits: Column, lengths: list[int]) -> Column:
     """(start, length, words) of the windows around the places of a document's shared fingerprints."""
 
@@ -70,10 +74,10 @@ def _windows_at_hits(text: Column, hits: Column, lengths: list[int]) -> Column:
         last = F.size(words) - WINDOW
         near = _let(_grams(upper), lambda g: F.filter(_each(F.size(g) - 1, lambda i: F.when(F.array_contains(hits, F.get(g, i)), i)), lambda i: i.isNotNull()))
         starts = F.array_distinct(F.flatten(F.transform(near, lambda i: F.when(last >= 0, F.filter(F.sequence(i - (WINNOW - 1), i), lambda s: (s >= 0) & (s <= last))).otherwise(F.array().cast("array<int>")))))
-        parts = [F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(WINDOW).alias("length"), _window(words, s, WINDOW).alias("window")))]
+        parts = [_windows_from(words, starts, WINDOW)]
         for n in (n for n in lengths if n < WINDOW):
-            at = F.filter(_each(F.size(words) - n, lambda i: F.when(F.array_contains(hits, F.xxhash64(F.array(F.get(upper, i)))), i)), lambda i: i.isNotNull())
-            parts.append(F.transform(at, lambda s, n=n: F.struct(s.alias("start"), F.lit(n).alias("length"), _window(words, s, n).alias("window"))))
+            at = _each(F.size(words) - n, lambda i: F.when(F.array_contains(hits, F.xxhash64(F.array(F.get(upper, i)))), i))
+            parts.append(_windows_from(words, F.filter(at, lambda i: i.isNotNull()), n))
         return F.concat(*parts)
 
     return _let(_words(_ascii_lower(text)), lambda words: _let(_words(F.upper(text)), lambda upper: found(words, upper)))

@@ -89,12 +89,12 @@ class WordEncoder:
     #: What stands between words that are encoded together; its id tells where a word ends.
     BETWEEN = "~"
 
-    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
-        from tokenizers import Tokenizer, normalizers
+    def __init__(self, tokenizer_json: str, most_words: int = 600_000):
+        from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer_json), most_words
-        self.lower_case = Tokenizer.from_str(tokenizer_json)
-        self.lower_case.normalizer = normalizers.Sequence([])
+        self.lower_case = Tokenizer(self.tokenizer.model)
+        self.lower_case.pre_tokenizer = self.tokenizer.pre_tokenizer
         (self.between,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
         self._forget()
 
