@@ -16,7 +16,7 @@ def _shared_folder(spark: SparkSession) -> str:
     try:
         return shared_root(spark)
     except ValueError:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pricepanel-"))
         return shared_root(spark)
