@@ -4,7 +4,6 @@ from pricepanel.functions.amounts import (
     amount_text,
     convert_currency,
     decimal_comma_value,
-    exact_divide,
     fail_on_zero_rate,
     gross_from_parts,
     impute_gross,
@@ -27,7 +26,6 @@ __all__ = [
     "amount_text",
     "convert_currency",
     "decimal_comma_value",
-    "exact_divide",
     "fail_on_zero_rate",
     "gross_from_parts",
     "impute_gross",

@@ -27,7 +27,7 @@ DECIMAL_COMMA = r"^-?[0-9]{1,3}(\.[0-9]{3})*,[0-9]{1,2}$"
 CELL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 _AMOUNT = DecimalType(21, 9)
-_FACTOR = DecimalType(15, 11)
+_FACTOR = DecimalType(16, 11)
 
 
 def _col(c: Column | str) -> Column:
@@ -80,21 +80,28 @@ def round_numeric(x: Column, places: int) -> Column:
     return F.round(x, places).cast(NUM)
 
 
-def exact_divide(a: Column, b: Column) -> Column:
-    """Quotient of two amounts, exact to 17 places."""
-    return a.cast(_AMOUNT) / b.cast(_AMOUNT)
+def rounded_quotient(a: Column, b: Column, places: int) -> Column:
+    """``a / b`` rounded half away from zero, exact for amounts of any size.
+
+    A quotient of two wide decimals keeps six places only. So the remainder, which is
+    smaller than ``b``, is divided by itself, and the whole part is added to it.
+    """
+    a, b = a.cast(NUM), b.cast(NUM)
+    part = (a % b).cast(_AMOUNT) / b.cast(_AMOUNT)
+    whole = F.round(a / b - part, 0).cast(DecimalType(29, 0))
+    return (whole + F.round(part, places)).cast(NUM)
 
 
 def convert_currency(amount: Column, rate: Column, in_euros: Column) -> Column:
     """Amount in euros: euro amounts pass unrounded, others are divided by the rate
     and rounded to two places. A NULL rate gives NULL for converted amounts.
     """
-    return F.when(in_euros, amount).otherwise(round_numeric(exact_divide(amount, rate), 2)).cast(NUM)
+    return F.when(in_euros, amount).otherwise(rounded_quotient(amount, rate, 2)).cast(NUM)
 
 
 def invert_rate(rate: Column) -> Column:
     """Units per euro to euros per unit, rounded to five places."""
-    return round_numeric(exact_divide(F.lit(1), rate), 5)
+    return rounded_quotient(F.lit(1), rate, 5)
 
 
 def fail_on_zero_rate(rate: Column) -> Column:
@@ -103,10 +110,16 @@ def fail_on_zero_rate(rate: Column) -> Column:
 
 
 def gross_from_parts(net: Column, excise: Column, vat: Column) -> Column:
-    """``(net + excise) * (1 + vat / 100)``, exact, rounded to two places."""
-    base = (net.cast(_AMOUNT) + excise.cast(_AMOUNT)).cast(DecimalType(22, 9))
+    """``(net + excise) * (1 + vat / 100)``, exact, rounded to two places.
+
+    Whole billions are multiplied apart from the rest, so both products fit a decimal.
+    """
+    addend = DecimalType(37, 9)
+    base = net.cast(addend) + excise.cast(addend)
     factor = (F.lit(1) + vat.cast(_AMOUNT) / F.lit(100)).cast(_FACTOR)
-    return round_numeric(base * factor, 2)
+    rest = (base % F.lit(10**9)).cast(DecimalType(18, 9))
+    billions = ((base - rest) / F.lit(10**9)).cast(DecimalType(19, 0))
+    return (billions * (factor * F.lit(10**9)).cast(DecimalType(16, 2)) + F.round(rest * factor, 2)).cast(NUM)
 
 
 def impute_gross(gross: Column, net: Column, excise: Column, vat: Column) -> Column:
@@ -131,13 +144,13 @@ def parse_cell_date(c: Column | str) -> Column:
 
 
 def parse_int_strict(c: Column | str, what: str = "value") -> Column:
-    """Integer the text spells; text that is not an integer fails the job."""
+    """Integer the text spells; NULL and text that is not an integer fail the job."""
     c = _col(c)
     s = _trim_space(c)
     ok = s.rlike(r"^[+-]?[0-9]+$")
-    return F.when(c.isNull(), F.lit(None).cast("long")).when(
-        ok, s.cast("long")
-    ).otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)).cast("long"))
+    return F.when(ok, s.cast("long")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), F.coalesce(c, F.lit("NULL")))).cast("long")
+    )
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -3,15 +3,14 @@
 The *current* rows of a side are the rows of the newest edition of each
 (date, country) key (:func:`pricepanel.operators.editions.current_rows`).
 The current tables are kept by merge: applying editions rewrites only the
-year partitions their keys fall in, and re-applying an edition replaces its
-own earlier rows, so merges are idempotent and independent of load order.
+year partitions their keys fall in, and what has been applied is committed with
+them, so nothing is merged twice and load order doesn't matter.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pricepanel.config import MODERN_COLUMNS, PRODUCTS
 from pricepanel.functions import utc_date, utc_timestamp
@@ -34,55 +33,55 @@ def partition_value(date_col: str = "date"):
     return F.year(date_col)
 
 
-CURRENT_SCHEMA = StructType(MODERN_PRICES_SCHEMA.fields + [StructField(PARTITION, IntegerType())])
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType = CURRENT_SCHEMA) -> DataFrame:
-    """A year-partitioned table read with its declared schema (it may hold no rows yet)."""
-    return spark.read.schema(schema).parquet(path)
 MODERN_PRICES_SQL_COLUMNS = ", ".join(MODERN_COLUMNS)
 
 
 # ------------------------------------------------------------ current state
 
 
-def merge_editions(spark: SparkSession, incoming: DataFrame, target: str, scratch: str) -> None:
-    """Upsert landed rows of one side into its current table at ``target``.
+def current_table(spark: SparkSession, target: str) -> sinks.MergedTable:
+    """The current rows of one side, kept by year."""
+    return sinks.MergedTable(spark, target, MODERN_PRICES_SCHEMA, PARTITION)
 
-    Only year partitions holding a key of ``incoming`` are read and
-    rewritten. Rows already applied from the same editions are replaced, so
-    applying an edition twice changes nothing.
-    """
-    rows = keyed_rows(incoming).select(*MODERN_COLUMNS).withColumn(PARTITION, partition_value())
-    if sinks.path_exists(spark, target):
-        existing = read_partitioned(spark, target).select(*MODERN_COLUMNS, PARTITION)
-        touched = rows.select(PARTITION).distinct()
-        reapplied = rows.select("edition_id").distinct()
-        kept = existing.join(touched, PARTITION, "left_semi").join(reapplied, "edition_id", "left_anti")
-        rows = kept.select(*MODERN_COLUMNS, PARTITION).unionByName(rows)
-    merged = current_rows(rows, KEY)
-    sinks.merge_partitions(merged, target, PARTITION, scratch)
 
+def touched_years(rows: DataFrame) -> list[int]:
+    """The years of the keys of ``rows``: a few dozen at most."""
+    return sorted(r[0] for r in keyed_rows(rows).select(partition_value()).distinct().collect())
 
-def current_table_path(spark: SparkSession, root: str, side: str) -> str:
-    return sinks.workspace(spark, root, "current", f"modern_{side}")
 
+def merge_editions(incoming: DataFrame, table: sinks.MergedTable, applied: list[str], afresh: bool = False) -> None:
+    """Upsert landed rows of one side into its current table.
 
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path).select(*MODERN_COLUMNS)
+    Only years holding a key of ``incoming`` are read and rewritten. An edition may
+    land in parts: its rows add up. ``applied`` names what the table then holds, by
+    which callers leave out what has been merged. ``afresh`` starts from an empty table.
+    """
+    rows = keyed_rows(incoming).select(*MODERN_COLUMNS)
+    years = touched_years(incoming)
+    gone = list((table.manifest() or ({}, []))[0]) if afresh else []
+    if not afresh:
+        rows = table.read(years).select(*MODERN_COLUMNS).unionByName(rows)
+    table.commit(current_rows(rows, KEY).withColumn(PARTITION, partition_value()), [*years, *gone], applied)
 
 
 def merge_latest_editions(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every landed edition into the current tables of both sides and return them.
+    """Merge the landed files not yet merged into the current tables of both sides and return them.
 
-    ``taxes`` is true for the gross side and false for the net side.
+    ``taxes`` is true for the gross side and false for the net side. If a file that
+    was merged has changed or gone, the table is built anew from all files.
     """
     p = Panel(spark, root)
     out = []
     for side in SIDES:
-        target = current_table_path(spark, root, side)
-        merge_editions(spark, p.modern_raw(side), target, sinks.workspace(spark, root, "scratch"))
-        out.append(read_current_table(spark, target).withColumn("taxes", F.lit(side == "gross")))
+        table = current_table(spark, sinks.workspace(spark, root, "current", f"modern_{side}"))
+        landed = p.modern_raw(side)
+        files = sinks.file_versions(landed)
+        merged = (table.manifest() or ({}, []))[1]
+        afresh = not set(merged) <= set(files)
+        new = [name for version, name in files.items() if afresh or version not in merged]
+        if new:
+            merge_editions(spark.read.schema(MODERN_PRICES_SCHEMA).parquet(*new), table, list(files), afresh)
+        out.append(table.read().withColumn("taxes", F.lit(side == "gross")))
     return out[0].unionByName(out[1]).select("taxes", *MODERN_COLUMNS)
 
 
@@ -190,7 +189,7 @@ def sample_for_review(spark: SparkSession, root: str, fraction: float = 0.01, se
     p = Panel(spark, root)
     rows = p.side_tagged("modern_current_raw")
     buckets = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), "side", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in MODERN_COLUMNS]), F.lit(buckets))
+    h = F.pmod(F.xxhash64(F.lit(seed), "side", *MODERN_COLUMNS), F.lit(buckets))
     return rows.where(h < int(fraction * buckets)).select("side", *MODERN_COLUMNS)
 
 

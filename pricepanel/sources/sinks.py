@@ -8,8 +8,8 @@ Tables live under the shared folder the cluster names in
   its ``_SUCCESS`` marker; readers take the newest committed version. A write
   that stops midway leaves an uncommitted folder that readers ignore, so a
   rerun gives the same table. Older versions stay as history.
-* :func:`merge_partitions` upserts rows into a partitioned table, rewriting
-  only the partitions the new rows touch (dynamic partition overwrite).
+* :class:`MergedTable` upserts rows into a partitioned table: it writes the
+  partitions that the new rows touch beside the old ones and then switches over.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _VERSION_PREFIX = "v="
@@ -50,13 +51,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this process created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
     """Committed version folders of a published table, oldest first."""
     fs, p = _fs(spark, target)
@@ -99,33 +93,49 @@ def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return reader.parquet(versions[-1])
 
 
-def merge_partitions(
-    merged: DataFrame,
-    target: str,
-    partition_col: str,
-    scratch: str,
-) -> None:
-    """Write ``merged`` over the partitions it holds, leaving the others alone.
-
-    ``merged`` holds the full new content of every partition it touches. It is
-    staged first, because a table cannot be overwritten while the same job
-    reads it; it is read back with its known schema, so an empty batch is a
-    no-op. The final write is rebalanced on the partition column: adaptive
-    execution splits a partition value too large for one task and coalesces
-    small ones, so neither one huge writer nor many tiny files result.
+class MergedTable:
+    """A table kept by partition, of which each commit replaces some partitions or none.
+
+    A commit writes the new partitions to a new folder and then publishes a small
+    manifest: the folder of every partition and the names of what has been applied.
+    Readers follow the newest manifest, so a stop at any moment leaves the table as it
+    was, and a restart sees what is still to be applied.
     """
-    spark = merged.sparkSession
-    staged = f"{scratch.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staged)
-    try:
-        (
-            spark.read.schema(merged.schema)
-            .parquet(staged)
-            .hint("rebalance", partition_col)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(partition_col)
-            .parquet(target)
-        )
-    finally:
-        remove_own_folder(spark, staged)
+
+    def __init__(self, spark: SparkSession, target: str, schema: StructType, partition_col: str):
+        self.spark, self.target, self.schema, self.partition_col = spark, target.rstrip("/"), schema, partition_col
+
+    def manifest(self) -> tuple[dict[int, str], list[str]] | None:
+        """Folder by partition value, and the names applied; ``None`` before the first commit."""
+        if not committed_versions(self.spark, f"{self.target}/manifest"):
+            return None
+        rows = read_published(self.spark, f"{self.target}/manifest").collect()
+        return {r.part: r.name for r in rows if r.part is not None}, [r.name for r in rows if r.part is None]
+
+    def read(self, parts: list[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions."""
+        folders, _ = self.manifest() or ({}, [])
+        chosen = [f for part, f in sorted(folders.items()) if parts is None or part in parts]
+        return self.spark.read.schema(self.schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], self.schema)
+
+    def commit(self, rows: DataFrame, parts: list[int], applied: list[str]) -> None:
+        """Make ``rows``, which have the partition column, the whole content of ``parts``."""
+        folder = f"{self.target}/data/{uuid.uuid4().hex}"
+        rows.hint("rebalance", self.partition_col).write.partitionBy(self.partition_col).parquet(folder)
+        fs, p = _fs(self.spark, folder)
+        names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+        folders, _ = self.manifest() or ({}, [])
+        kept = {part: f for part, f in folders.items() if part not in parts}
+        kept |= {int(n.partition("=")[2]): f"{folder}/{n}" for n in names if n.startswith(f"{self.partition_col}=")}
+        lines = [*kept.items(), *((None, name) for name in applied)]
+        publish_table(self.spark.createDataFrame(lines, "part int, name string").coalesce(1), f"{self.target}/manifest")
+
+
+def file_versions(df: DataFrame) -> dict[str, str]:
+    """Each input file of ``df`` by its name, length and time of change."""
+    found = {}
+    for name in df.inputFiles():
+        fs, p = _fs(df.sparkSession, name)
+        status = fs.getFileStatus(p)
+        found[f"{name} {status.getLen()} {status.getModificationTime()}"] = name
+    return found

@@ -1,9 +1,10 @@
-"""Merging editions into the current tables: order independence and idempotence."""
+"""Merging editions into the current tables: order, parts of editions, and stops."""
 
 from __future__ import annotations
 
 import uuid
 
+import pytest
 from conftest import sf_dir
 from pyspark.sql import functions as F
 
@@ -18,19 +19,60 @@ def _rows(df):
     return sorted(tuple(str(v) for v in r) for r in df.select(*MODERN_COLUMNS).collect())
 
 
-def test_merge_is_order_independent_and_idempotent(spark):
+def test_merge_takes_editions_in_any_order_and_in_parts(spark):
     root = sf_dir("sf0.01")
     landed = read_modern(spark, root, "gross")
-    base = sinks.workspace(spark, root, "test", uuid.uuid4().hex)
-    target, scratch = f"{base}/current", f"{base}/scratch"
+    table = editions.current_table(spark, sinks.workspace(spark, root, "test", uuid.uuid4().hex))
     cut = landed.select(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
     late = landed.where(F.unix_micros("loaded_at") > cut)
-    early = landed.where(F.unix_micros("loaded_at") <= cut)
-    # Newer editions first, then the older ones arrive late; then re-apply a batch.
-    editions.merge_editions(spark, late, target, scratch)
-    editions.merge_editions(spark, early, target, scratch)
-    editions.merge_editions(spark, late, target, scratch)
-    assert _rows(editions.read_current_table(spark, target)) == _rows(current_rows(landed))
+    # Newer editions first, split within each edition; then the older ones.
+    half = F.pmod(F.xxhash64("date", "country_code"), F.lit(2))
+    editions.merge_editions(late.where(half == 0), table, ["a"])
+    editions.merge_editions(late.where(half == 1), table, ["a", "b"])
+    editions.merge_editions(landed.where(F.unix_micros("loaded_at") <= cut), table, ["a", "b", "c"])
+    assert _rows(table.read()) == _rows(current_rows(landed))
+    assert table.manifest()[1] == ["a", "b", "c"]
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, monkeypatch):
+    landed = read_modern(spark, sf_dir("sf0.001"), "net")
+    table = editions.current_table(spark, sinks.workspace(spark, "stopped", uuid.uuid4().hex))
+    first = landed.where("edition_id % 2 = 0")
+    editions.merge_editions(first, table, ["a"])
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(sinks, "publish_table", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            editions.merge_editions(landed.where("edition_id % 2 = 1"), table, ["a", "b"])
+    assert table.manifest()[1] == ["a"] and _rows(table.read()) == _rows(current_rows(first))
+    editions.merge_editions(landed.where("edition_id % 2 = 1"), table, ["a", "b"])
+    assert _rows(table.read()) == _rows(current_rows(landed))
+
+
+def test_merging_again_applies_only_new_files(spark, tmp_path):
+    landed = read_modern(spark, sf_dir("sf0.001"), "net")
+    for side in editions.SIDES:
+        landed.where("edition_id % 2 = 0").write.parquet(f"{tmp_path}/modern_{side}.parquet")
+    assert editions.merge_latest_editions(spark, str(tmp_path)).count() == 2 * current_rows(landed.where("edition_id % 2 = 0")).count()
+    for side in editions.SIDES:
+        landed.where("edition_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/modern_{side}.parquet")
+    want = _rows(current_rows(landed))
+    for _ in range(2):
+        assert _rows(editions.merge_latest_editions(spark, str(tmp_path)).where("taxes")) == want
+
+
+def test_review_sample_is_the_same_in_every_time_zone(spark):
+    root, samples = sf_dir("sf0.01"), []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            samples.append(editions.sample_for_review(spark, root).select(F.unix_micros("loaded_at"), "date", "country_code").collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert samples[0] and sorted(map(str, samples[0])) == sorted(map(str, samples[1]))
 
 
 def test_current_rows_keep_exact_repeats_of_the_newest_edition(spark):

@@ -63,22 +63,37 @@ def test_cell_dates_and_strict_integers(spark):
     df = spark.createDataFrame([("2005-01-10 00:00:00",), ("2005-01-10",), ("10/01/2005",)], "t string")
     got = [r.d for r in df.select(parse_cell_date("t").alias("d")).collect()]
     assert str(got[0]) == "2005-01-10" and got[1] is None and got[2] is None
-    ok = spark.createDataFrame([("12",), (None,)], "t string")
-    assert [r.n for r in ok.select(parse_int_strict("t").alias("n")).collect()] == [12, None]
-    bad = spark.createDataFrame([("12a",)], "t string")
-    with pytest.raises(Exception, match="not an integer"):
-        bad.select(parse_int_strict("t", "bulletin number")).collect()
+    ok = spark.createDataFrame([("12",), (" -3",)], "t string")
+    assert [r.n for r in ok.select(parse_int_strict("t").alias("n")).collect()] == [12, -3]
+    for text in ("12a", None):
+        bad = spark.createDataFrame([(text,)], "t string")
+        with pytest.raises(Exception, match="not an integer"):
+            bad.select(parse_int_strict("t", "bulletin number")).collect()
 
 
 def _round(x: Decimal, places: int) -> Decimal:
     return x.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
 
 
-amounts = st.decimals(min_value=Decimal("-999999999"), max_value=Decimal("999999999"), places=6, allow_nan=False, allow_infinity=False)
+amounts = st.decimals(min_value=Decimal("-1e20"), max_value=Decimal("1e20"), places=6, allow_nan=False, allow_infinity=False)
 rates = st.decimals(min_value=Decimal("0.0001"), max_value=Decimal("99999"), places=5, allow_nan=False, allow_infinity=False)
 vats = st.decimals(min_value=Decimal("0"), max_value=Decimal("60"), places=2, allow_nan=False, allow_infinity=False)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amounts_around_a_million_millions(spark, ansi):
+    rows = [(Decimal(10) ** 12 + Decimal(d), Decimal("6.55957"), Decimal("0.005"), Decimal("19.6")) for d in ("-0.01", "0", "0.01", "234567890123.45")]
+    df = spark.createDataFrame(rows, "a decimal(38,9), r decimal(38,9), e decimal(38,9), v decimal(38,9)")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = df.select(convert_currency(F.col("a"), F.col("r"), F.lit(False)).alias("c"), gross_from_parts(F.col("a"), F.col("e"), F.col("v")).alias("g")).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    for (a, r, e, v), out in zip(rows, got):
+        assert out.c == _round(_exact_div(a, r), 2)
+        assert out.g == _round((a + e) * (1 + v / 100), 2)
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(amounts, rates, amounts, vats), min_size=1, max_size=40))
 def test_arithmetic_matches_python_decimal(spark, rows):

@@ -114,3 +114,11 @@ def test_fact_upsert_resumes_and_applies_late_editions(spark, tmp_path):
             pq.write_table(part, landing / f"modern_{side}_{k}.parquet")
     job.run(stream(), f"{base}/checkpoint")
     assert_same_rows(job.fact(), models.PRICES_LONG_SQL, root)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    for name in ("country_codes", "legacy_prices", "modern_gross", "modern_net"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(jobs.streaming_fact_upsert(spark, str(tmp_path)), models.PRICES_LONG_SQL, root)
+    assert_same_rows(jobs.streaming_weekly_average(spark, str(tmp_path)), jobs.STREAMING_WEEKLY_AVERAGE_SQL, root)
