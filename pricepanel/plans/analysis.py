@@ -105,9 +105,9 @@ def changepoints(spark: SparkSession, root: str, window: int = 8, min_score: flo
     departs from the mean of the previous ``window`` values.
 
     ``score`` is the shift over the pooled standard deviation of the two
-    windows; a break is reported where the score is at least ``min_score``,
-    the shift at least ``min_shift_pct`` percent, and the score is the largest
-    within half a window on either side. All windows are row frames over one
+    windows, infinite between two flat ones. A break is reported where the score is
+    at least ``min_score``, the shift at least ``min_shift_pct`` percent, and the
+    shift the largest within half a window on either side. All windows are row frames over one
     series, bounded by its number of weeks.
     """
     s = Panel(spark, root).series
@@ -123,12 +123,12 @@ def changepoints(spark: SparkSession, root: str, window: int = 8, min_score: flo
     scored = stats.select(
         *SERIES, "date", "before_mean", "after_mean", shift.alias("shift"),
         F.when(F.col("before_mean") != 0, F.try_divide(100 * shift, F.col("before_mean"))).alias("shift_pct"),
-        F.when(pooled > 0, F.try_divide(F.abs(shift), pooled)).alias("score"),
+        F.when(pooled > 0, F.try_divide(F.abs(shift), pooled)).when(shift != 0, F.lit(float("inf"))).alias("score"),
     )
     local = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(-(window // 2), window // 2)
     return (
-        scored.withColumn("_peak", F.max("score").over(local))
-        .where((F.col("score") >= min_score) & (F.abs("shift_pct") >= min_shift_pct) & (F.col("score") == F.col("_peak")))
+        scored.withColumn("_peak", F.max(F.abs("shift")).over(local))
+        .where((F.col("score") >= min_score) & (F.abs("shift_pct") >= min_shift_pct) & (F.abs("shift") == F.col("_peak")))
         .select(*SERIES, F.col("date").alias("change_date"), "before_mean", "after_mean", "shift", "shift_pct", "score")
     )
 

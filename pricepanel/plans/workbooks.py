@@ -77,6 +77,15 @@ SHEET_LAYOUT_AUDIT_SQL = (
 )
 
 
+def quarantined_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The stacked sheets that the loaders leave out because their labels and blocks differ in number."""
+    audit = sheet_layout_audit(spark, root).where(~F.col("consistent"))
+    return audit.select("file", "sheet", (F.col("sheet") == "Prices with taxes, per CTR").alias("taxes"), "labels", "blocks", "anchor_date")
+
+
+QUARANTINED_SHEETS_SQL = f"SELECT file, sheet, sheet = 'Prices with taxes, per CTR' AS taxes, labels, blocks, anchor_date FROM ({SHEET_LAYOUT_AUDIT_SQL}) WHERE NOT consistent"
+
+
 def header_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct header text of history sheets, the raw column it maps to and how often it is used."""
     cells = sheets.history_cells(Panel(spark, root).cells)

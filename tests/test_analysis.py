@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 from conftest import sf_dir
+import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.operators.grouped import kmeans_1d
@@ -78,15 +79,16 @@ def test_correlation_matches_reference_sql(spark):
     assert assert_same_rows(analysis.country_change_correlation(spark, root), analysis.COUNTRY_CHANGE_CORRELATION_SQL, root) > 0
 
 
-def test_changepoints_find_a_planted_step(spark):
+@pytest.mark.parametrize("noise", [0.0, 0.5])
+def test_changepoints_find_a_planted_step(spark, noise):
     import datetime as dt
 
     from pricepanel.plans.panel import Panel
 
-    # Made-up series: flat at 100 with a little noise, then a step to 130.
+    # Made-up series: flat at 100 with a little noise or none, then a step to 130.
     rows = []
     for i in range(60):
-        rows.append((dt.date(2010, 1, 4) + dt.timedelta(days=7 * i), "QM", "Euro-super 95", False, (130.0 if i >= 30 else 100.0) + (i % 3) * 0.5))
+        rows.append((dt.date(2010, 1, 4) + dt.timedelta(days=7 * i), "QM", "Euro-super 95", False, (130.0 if i >= 30 else 100.0) + (i % 3) * noise))
     df = spark.createDataFrame(rows, "date date, country_code string, product_name string, taxes boolean, price double")
 
     class Fixed(Panel):
@@ -99,3 +101,4 @@ def test_changepoints_find_a_planted_step(spark):
     finally:
         analysis.Panel = orig
     assert [str(r.change_date) for r in got] == [str(dt.date(2010, 1, 4) + dt.timedelta(days=7 * 30))]
+    assert noise or (got[0].before_mean, got[0].after_mean) == (100, 130)

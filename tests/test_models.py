@@ -37,6 +37,7 @@ CASES = [
     (series.latest_prices, series.LATEST_PRICES_SQL),
     (series.price_convergence, series.PRICE_CONVERGENCE_SQL),
     (workbooks.sheet_layout_audit, workbooks.SHEET_LAYOUT_AUDIT_SQL),
+    (workbooks.quarantined_sheets, workbooks.QUARANTINED_SHEETS_SQL),
     (workbooks.header_inventory, workbooks.HEADER_INVENTORY_SQL),
 ]
 
