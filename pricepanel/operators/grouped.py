@@ -16,27 +16,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pair_correlations(codes: list[str], min_weeks: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = pdf[codes].astype("float64")
-        present = m.notna().astype("int64")
-        shared = present.T.dot(present)
-        corr = m.corr(min_periods=2)
-        out = []
-        for i, a in enumerate(codes):
-            for b in codes[i + 1 :]:
-                n = int(shared.loc[a, b])
-                if n < min_weeks:
-                    continue
-                both = m[[a, b]].dropna()
-                constant = both[a].nunique() < 2 or both[b].nunique() < 2
-                r = None if constant or pd.isna(corr.loc[a, b]) else float(corr.loc[a, b])
-                out.append((pdf["product_name"].iloc[0], a, b, n, r))
-        return pd.DataFrame(out, columns=["product_name", "country_a", "country_b", "weeks", "correlation"])
-
-    return fit
-
-
 def kmeans_1d(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Three-centre k-means on a line: centres start at min, lower median and max.
 

@@ -1,59 +1,44 @@
 """Statistical models over the price series: correlation, tiers, clusters, breaks, anomalies.
 
-Where a model needs iteration (k-means, hierarchical clustering, pairwise
-correlation over a matrix), Spark first reduces the data to a small matrix
-per group: one row per week and one column per lookup country, or one row per
-country. The lookup does not grow and the weeks are bounded by the calendar,
-so each ``applyInPandas`` group is bounded whatever the data volume; all
-work before that (fact table, series values, weekly changes) is distributed.
+Where a model needs iteration (k-means, hierarchical clustering), Spark first
+reduces the data to one row per country or pair of countries. Their number does
+not grow with the data, so neither does an ``applyInPandas`` group; all work
+before that (fact table, series values, changes, correlations) is distributed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.config import PRODUCT_NAMES, PRODUCTS
 from pricepanel.operators.editions import keyed_rows
-from pricepanel.operators.reshape import stack_by_name
 from pricepanel.plans.panel import Panel
 from pricepanel.plans.reference_sql import with_series
 from pricepanel.plans.series import SERIES, annual_average_prices, value_days_before, weekly_change_rows
-from pricepanel.operators.grouped import average_linkage_clusters, pair_correlations, price_tiers_of_group
-
-MAX_COUNTRIES = 1_000
-
-
-def _lookup_codes(p: Panel) -> list[str]:
-    """Codes of the country lookup, in order; the lookup is checked to be small."""
-    rows = p.lookup.select("country_code").where(F.col("country_code").isNotNull()).distinct().limit(MAX_COUNTRIES + 1).collect()
-    if len(rows) > MAX_COUNTRIES:
-        raise ValueError(f"country lookup holds more than {MAX_COUNTRIES} codes")
-    return sorted(r.country_code for r in rows)
-
-
-def _net_changes(p: Panel) -> DataFrame:
-    return weekly_change_rows(p.series).where(~F.col("taxes") & F.col("change_pct").isNotNull())
+from pricepanel.operators.grouped import average_linkage_clusters, price_tiers_of_group
 
+def country_change_correlation(spark: SparkSession, root: str, min_weeks: int = 20) -> DataFrame:
+    """Pearson correlation of weekly net price changes for every pair of countries, per product.
 
-def _week_matrix(changes: DataFrame, codes: list[str]) -> DataFrame:
-    """One row per (product, week), one change column per country."""
-    return changes.groupBy("product_name", "date").agg(
-        *[F.max(F.when(F.col("country_code") == c, F.col("change_pct"))).alias(c) for c in codes]
+    NULL where one side never changes its rate. Countries meet by product and week,
+    so no task sees more than one week's countries before the sums are combined.
+    """
+    changes = weekly_change_rows(Panel(spark, root).series).where(~F.col("taxes") & F.col("change_pct").isNotNull())
+    side = lambda x: changes.select("product_name", "date", F.col("country_code").alias(f"country_{x}"), F.col("change_pct").alias(x))
+    spread = F.stddev_samp("a") * F.stddev_samp("b")
+    return (
+        side("a")
+        .join(side("b"), ["product_name", "date"])
+        .where("country_a < country_b")
+        .groupBy("product_name", "country_a", "country_b")
+        .agg(F.count("*").alias("weeks"), F.try_divide(F.covar_samp("a", "b"), spread).alias("correlation"))
+        .where(F.col("weeks") >= min_weeks)
     )
 
 
-CORRELATION_SCHEMA = "product_name string, country_a string, country_b string, weeks bigint, correlation double"
-
-
-def country_change_correlation(spark: SparkSession, root: str, min_weeks: int = 20) -> DataFrame:
-    """Pearson correlation of weekly net price changes for every pair of countries, per product."""
-    p = Panel(spark, root)
-    codes = _lookup_codes(p)
-    matrix = _week_matrix(_net_changes(p), codes)
-    return matrix.groupBy("product_name").applyInPandas(pair_correlations(codes, min_weeks), CORRELATION_SCHEMA)
-
-
 COUNTRY_CHANGE_CORRELATION_SQL = with_series(
     ", c AS (SELECT s.date, s.country_code, s.product_name, 100 * (s.price - p.price) / p.price AS chg FROM sv s JOIN sv p "
     "ON p.country_code = s.country_code AND p.product_name = s.product_name AND p.taxes = s.taxes AND p.date = s.date - 7 "
@@ -136,48 +121,72 @@ def changepoints(spark: SparkSession, root: str, window: int = 8, min_score: flo
 # ---------------------------------------------------------------- anomalies
 
 
-def price_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0) -> DataFrame:
-    """Score every landed modern amount against its series' normal weekly behaviour.
+class _History(Panel):
+    """The panel as it was before the editions loaded from ``until`` on."""
+
+    def __init__(self, spark: SparkSession, root: str, until: Column):
+        super().__init__(spark, root)
+        self.until = until
+
+    def modern_raw(self, side: str) -> DataFrame:
+        return super().modern_raw(side).where(F.col("loaded_at") < self.until)
+
 
-    The model, learned from the whole fact history, is the median and median
-    absolute deviation of each series' weekly log change. A landed amount is
-    compared with the series value one week earlier: its log change is scaled
-    by the robust deviation (1.4826 x MAD) into ``score``; ``is_anomaly`` marks
-    ``|score| > threshold``. Series with a zero deviation score only exact
-    repeats of their usual change.
+def _year_before_newest(p: Panel) -> Column:
+    newest = p.side_tagged("modern_raw").agg(F.max(F.unix_micros("loaded_at"))).first()[0] or 0
+    return F.timestamp_micros(F.lit(newest - 365 * 86_400_000_000))
 
-    One pass over the series: the weekly change comes from a range frame of
-    exactly seven days, the median and MAD are window aggregates over the
-    series, and each landed amount joins the series row of the week before,
-    which carries both the previous value and the model.
+
+def _landed_amounts(p: Panel, since: Column) -> DataFrame:
+    """One row per amount of the editions loaded from ``since`` on; an edition without a load time counts as new."""
+    cells = F.array(*[F.struct(F.lit(PRODUCT_NAMES[x]).alias("product_name"), F.col(x).cast("double").alias("price")) for x in PRODUCTS])
+    new = keyed_rows(p.side_tagged("modern_staged")).where(F.coalesce(F.col("loaded_at") >= since, F.lit(True)))
+    rows = new.select("edition_id", "side", "date", "country_code", (F.col("side") == "gross").alias("taxes"), F.explode(cells).alias("_c"))
+    return rows.select("edition_id", "side", "date", "country_code", "taxes", "_c.*").where("price is not null")
+
+
+def price_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0, new_since: datetime | None = None) -> DataFrame:
+    """Every amount of the new editions, scored against what its series did before they came.
+
+    Editions loaded from ``new_since`` on are new, by default those of the year up
+    to the newest load; later ones never change what is learned. The model is the
+    median and the median absolute deviation of a series' weekly log changes. An
+    amount is compared with the last known value of an earlier week: over a gap of
+    n weeks the median counts n times, the deviation (1.4826 x MAD) root n times.
+
+    ``is_anomaly`` marks ``|score| > threshold`` and all amounts of zero or less.
+    Those, and amounts of a series without earlier values or weekly changes, have no score.
+    In a series whose changes never vary, any other change scores infinite.
     """
     p = Panel(spark, root)
+    since = _year_before_newest(p) if new_since is None else F.lit(new_since)
+    rows = _landed_amounts(p, since)
+    known = _History(spark, root, since).series.where("price > 0").select(*SERIES, "date", F.col("price").alias("known"))
+    asked = rows.select(*SERIES, "date").distinct().withColumn("asked", F.lit(True))
     whole = Window.partitionBy(*SERIES)
-    s = p.series.where(F.col("price") > 0)
-    lc = F.log(F.col("price") / value_days_before(7))
+    earlier = whole.orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
     model = (
-        s.withColumn("_lc", lc)
-        .withColumn("median_change", F.median("_lc").over(whole))
-        .withColumn("mad_change", F.median(F.abs(F.col("_lc") - F.col("median_change"))).over(whole))
-        .select(*SERIES, F.date_add("date", 7).alias("date"), F.col("price").alias("previous_price"), "median_change", "mad_change")
+        known.join(asked, [*SERIES, "date"], "full")
+        .withColumn("_last", F.last(F.when(F.col("known").isNotNull(), F.struct("date", "known")), ignorenulls=True).over(earlier))
+        .withColumn("_change", F.log(F.col("known") / value_days_before(7, value="known")))
+        .withColumn("_median", F.median("_change").over(whole))
+        .withColumn("_mad", F.median(F.abs(F.col("_change") - F.col("_median"))).over(whole))
+        .where("asked")
+        .select(*SERIES, "date", F.col("_last.date").alias("previous_date"), F.col("_last.known").alias("previous_price"), "_median", "_mad")
     )
-    names = {x: PRODUCT_NAMES[x] for x in PRODUCTS}
-    landed = []
-    for side in ("gross", "net"):
-        cells = F.array(*[F.struct(F.lit(names[x]).alias("product_name"), F.col(x).alias("amount")) for x in PRODUCTS])
-        landed.append(
-            keyed_rows(p.modern_staged(side)).select(
-                "edition_id", F.lit(side).alias("side"), F.lit(side == "gross").alias("taxes"), "date", "country_code", F.explode(cells).alias("_c")
-            ).select("edition_id", "side", "taxes", "date", "country_code", "_c.product_name", F.col("_c.amount").cast("double").alias("price"))
+    weeks = F.datediff("date", "previous_date") / 7
+    expected = F.col("previous_price") * F.exp(F.col("_median") * weeks)
+    departure = F.log(F.when(F.col("price") > 0, F.col("price")) / expected)
+    spread = 1.4826 * F.col("_mad") * F.sqrt(weeks)
+    flat = F.when(F.abs(departure) < 1e-9, 0.0).when(departure > 0, float("inf")).when(departure < 0, float("-inf"))
+    score = F.when(spread > 0, F.try_divide(departure, spread)).when(spread == 0, flat)
+    return (
+        rows.join(model, [*SERIES, "date"], "left")
+        .withColumn("score", score)
+        .select(
+            "edition_id", "side", "date", "country_code", "product_name", "taxes", "price", "previous_date", "previous_price",
+            expected.alias("expected_price"),
+            "score",
+            ((F.col("price") <= 0) | F.coalesce(F.abs("score") > threshold, F.lit(False))).alias("is_anomaly"),
         )
-    rows = stack_by_name(*landed).where(F.col("price") > 0)
-    scored = rows.join(model.where(F.col("mad_change").isNotNull()), SERIES + ["date"])
-    change = F.log(F.col("price") / F.col("previous_price"))
-    spread = 1.4826 * F.col("mad_change")
-    score = F.when(spread > 0, F.try_divide(change - F.col("median_change"), spread)).when(change == F.col("median_change"), F.lit(0.0))
-    return scored.select(
-        "edition_id", "side", "date", "country_code", "product_name", "taxes", "price", "previous_price",
-        (F.col("previous_price") * F.exp("median_change")).alias("expected_price"),
-        score.alias("score"),
-        F.coalesce(F.abs(score) > threshold, F.lit(True)).alias("is_anomaly"),
     )

@@ -102,3 +102,64 @@ def test_changepoints_find_a_planted_step(spark, noise):
         analysis.Panel = orig
     assert [str(r.change_date) for r in got] == [str(dt.date(2010, 1, 4) + dt.timedelta(days=7 * 30))]
     assert noise or (got[0].before_mean, got[0].after_mean) == (100, 130)
+
+
+def test_comovement_clusters_find_planted_groups(spark, monkeypatch):
+    import datetime as dt
+
+    from pricepanel.plans.panel import Panel
+
+    # Made-up prices: QA and QB share one random walk, QC and QD another; QE never moves.
+    rng = np.random.default_rng(5)
+    walks = 1000 * np.exp(np.cumsum(rng.normal(0, 0.02, (2, 80)), axis=1))
+    prices = {"QA": walks[0], "QB": 2 * walks[0], "QC": walks[1], "QD": 3 * walks[1], "QE": np.full(80, 500.0)}
+    weeks = [dt.date(2010, 1, 4) + dt.timedelta(days=7 * i) for i in range(80)]
+    rows = [(day, code, "Diesel", False, float(v)) for code, values in prices.items() for day, v in zip(weeks, values)]
+
+    class Fixed(Panel):
+        series = spark.createDataFrame(rows, "date date, country_code string, product_name string, taxes boolean, price double")
+
+    monkeypatch.setattr(analysis, "Panel", Fixed)
+    pairs = {(r.country_a, r.country_b): r.correlation for r in analysis.country_change_correlation(spark, "unused").collect()}
+    assert len(pairs) == 10 and pairs["QA", "QB"] == pytest.approx(1) and pairs["QA", "QE"] is None
+    found = {r.country_code: r.cluster for r in analysis.country_comovement_clusters(spark, "unused").collect()}
+    assert found["QA"] == found["QB"] != found["QC"] == found["QD"]
+    assert list(found.values()).count(found["QE"]) == 1
+
+
+def test_anomalies_of_new_editions_against_earlier_history(spark, tmp_path):
+    import datetime as dt
+
+    source = sf_dir("sf0.001")
+    landed = {side: spark.read.parquet(f"{source}/modern_{side}.parquet") for side in ("gross", "net")}
+    newest = landed["gross"].where("euro_super is not null and diesel is not null and country_code is not null").orderBy(F.desc("date"), "country_code").first()
+    day = newest.date + dt.timedelta(days=21)
+
+    def edition(number, loaded, euro_super, diesel):
+        # A made-up edition of one week, three weeks after the last known one.
+        row = spark.createDataFrame([(number, loaded, day, euro_super, diesel)], "edition_id long, loaded_at timestamp, date date, euro_super string, diesel string")
+        return row.select(*row.columns, F.lit(newest.country_code).alias("country_code"), F.lit("1").alias("exchange_rate"))
+
+    since = dt.datetime(2031, 1, 1)
+    new = edition(1, since, "99,999", "-5")
+    later = edition(2, since + dt.timedelta(days=7), newest.euro_super, newest.diesel)
+
+    def scored(name, *editions):
+        root = str(tmp_path / name)
+        for table in ("legacy_prices", "country_codes"):
+            spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+        gross = landed["gross"]
+        for rows in editions:
+            gross = gross.unionByName(rows, allowMissingColumns=True)
+        gross.write.parquet(f"{root}/modern_gross.parquet")
+        landed["net"].write.parquet(f"{root}/modern_net.parquet")
+        return {(r.edition_id, r.product_name): r for r in analysis.price_anomaly_model(spark, root, new_since=since).collect()}
+
+    first = scored("first", new)
+    spike, negative = first[1, "Euro-super 95"], [r for (_, product), r in first.items() if product != "Euro-super 95"][0]
+    assert len(first) == 2
+    assert spike.is_anomaly and spike.score > 6 and spike.previous_date < day
+    assert negative.price == -5 and negative.is_anomaly and negative.score is None
+    both = scored("both", new, later)
+    assert len(both) == 4 and {k: v for k, v in both.items() if k[0] == 1} == first
+    assert not both[2, "Euro-super 95"].is_anomaly
