@@ -7,9 +7,12 @@ same results in plain SQL for DuckDB.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.panel import order_latest_first
+from pricepanel.operators.quality import Check
 from pricepanel.plans import reference_sql as ref
 from pricepanel.plans.panel import Panel
 from pricepanel.sources import sinks
@@ -40,14 +43,15 @@ def combine_modern_prices(spark: SparkSession, root: str) -> DataFrame:
     return Panel(spark, root).modern_combined
 
 
-def prices_long(spark: SparkSession, root: str) -> DataFrame:
+def prices_long(spark: SparkSession, root: str, checks: Sequence[Check] = ()) -> DataFrame:
     """The long fact table of both eras, rebuilt and replaced atomically, latest week first.
 
     The table is published under the shared folder; the result is read back
-    from the committed version.
+    from the committed version. If rows fail one of ``checks``, nothing is
+    published and the call fails.
     """
     target = sinks.workspace(spark, root, "prices_long")
-    sinks.publish_table(Panel(spark, root).fact, target)
+    sinks.publish_table(Panel(spark, root).fact, target, checks=checks)
     return order_latest_first(sinks.read_published(spark, target))
 
 

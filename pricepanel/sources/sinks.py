@@ -17,10 +17,13 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pricepanel.operators.quality import Check, failures_of
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _VERSION_PREFIX = "v="
 
@@ -65,8 +68,16 @@ def committed_versions(spark: SparkSession, target: str) -> list[str]:
     return [f"{target.rstrip('/')}/{n}" for n in sorted(names)]
 
 
-def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table at ``target`` as a whole, atomically; returns the new version path."""
+class FailedChecks(ValueError):
+    """A table was not published because some of its rows fail a check."""
+
+
+def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = None, checks: Sequence[Check] = ()) -> str:
+    """Replace the table at ``target`` as a whole, atomically; returns the new version path.
+
+    With ``checks``, the new version is written first and checked as written. If any
+    row fails one, :class:`FailedChecks` is raised and the previous version stays current.
+    """
     spark = df.sparkSession
     version = f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{target.rstrip('/')}/{version}"
@@ -74,7 +85,15 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark.sparkContext.setJobDescription(f"publish {target}")
-    writer.parquet(path)
+    if not checks:
+        writer.parquet(path)
+        return path
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    failed = failures_of(spark.read.schema(df.schema).parquet(path), target, checks).where("failures > 0").collect()
+    if failed:
+        raise FailedChecks(f"{target}: " + ", ".join(f"{r.column_name} {r.check_name} fails in {r.failures} rows" for r in failed))
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
     return path
 
 

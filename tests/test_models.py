@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows
 from conftest import data_dir, sf_dir
+from pyspark.sql import functions as F
 
+from pricepanel.operators.quality import expression, not_null
 from pricepanel.plans import editions, fact, legacy, models, quality, series, workbooks
+from pricepanel.sources import sinks
 
 # Each query with its reference SQL; the odd tables hold NULLs, repeats and repeated keys.
 CASES = [
@@ -91,3 +94,15 @@ def test_weekly_refresh_is_repeatable_and_reads_only(spark):
     newest = workbooks.newest_workbook(workbooks.Panel(spark, root).cells).first()
     modern = [r for r in first if r[0] is not None and str(r[0]) >= "2005-01-01"]
     assert modern, newest.file
+
+
+def test_failing_check_keeps_the_previous_fact_table(spark, small_root):
+    complete = [not_null("date"), not_null("price")]
+    rows = models.prices_long(spark, small_root, complete).count()
+    target = sinks.workspace(spark, small_root, "prices_long")
+    before = sinks.committed_versions(spark, target)
+    impossible = expression("price", F.col("price") < 0, "below_zero")
+    with pytest.raises(sinks.FailedChecks, match="price below_zero"):
+        models.prices_long(spark, small_root, [*complete, impossible])
+    assert sinks.committed_versions(spark, target) == before
+    assert sinks.read_published(spark, target).count() == rows > 0
