@@ -4,9 +4,10 @@ A document is the set of its five-word shingles, each weighted by how often it h
 it and, mildly, by how rare it is in the corpus. Consistent weighted sampling draws
 shingles so that two documents draw the same one with a chance equal to their
 weighted Jaccard similarity. Bands of draws bring similar documents together; in
-each band's bucket the members are compared with a few representatives, those that
-also share the most buckets elsewhere, not with each other. What is reported has
-been verified on the whole shingle sets.
+each band's bucket the members are first compared with a few representatives, those
+that also share the most buckets elsewhere. That links most groups. Members of a
+bucket that are still in different groups are then compared with each other, in
+blocks of bounded size. What is reported has been verified on the whole shingle sets.
 
 The rarity weight stays between 1 and 1 + ``RARITY``: the copies of a text raise the
 counts of its own shingles, and a steeper weight would part large groups of copies.
@@ -35,6 +36,8 @@ RARITY = 0.25
 _CELL_BITS = 16
 #: Of how many groups of a bucket the foremost member represents it.
 _SEATS = 3
+#: Bytes of shingles in a block of a bucket's texts; a text counts as ``_LEAST`` more, which bounds their number.
+_BLOCK, _LEAST = 2_000_000, 4_000
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,8 +109,43 @@ def _similarity(a: bytes, b: bytes, weights: np.ndarray) -> float:
     return float((np.minimum(*times) * w).sum() / (np.maximum(*times) * w).sum())
 
 
+def _near_pairs(sets: list[bytes], weights: np.ndarray, similarity: float) -> tuple[list[int], list[int]]:
+    """Numbers of similar texts, as pairs that connect all that any pairs of ``sets`` connect: at most one for each text."""
+    n = len(sets)
+    text = np.repeat(np.arange(n), [len(x) // 4 for x in sets])
+    shingles = np.frombuffer(b"".join(sets), np.uint32)
+    begins = np.flatnonzero(np.append(True, (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])))
+    nth = np.arange(len(text)) - np.repeat(begins, np.diff(np.append(begins, len(text))))
+    found, number, texts = np.unique(shingles.astype(np.uint64) << np.uint64(32) | nth.astype(np.uint64), return_inverse=True, return_counts=True)
+    w = weights[found >> np.uint64(64 - _CELL_BITS)].astype(np.float64)
+    total = np.bincount(text, w[number], n)
+    shared = np.flatnonzero(texts > 1)
+    order = np.argsort(number, kind="stable")
+    ends = np.cumsum(texts)
+    common = np.zeros((n, n))
+    for part in (shared[i : i + 2048] for i in range(0, len(shared), 2048)):
+        places = order[ends[part[0]] - texts[part[0]] : ends[part[-1]]]
+        places = places[texts[number[places]] > 1]
+        has = np.zeros((n, len(part)))
+        has[text[places], np.searchsorted(part, number[places])] = 1
+        common += (has * w[part]) @ has.T
+    near = common / (total[:, None] + total - common) >= similarity
+    a, b, left = [], [], np.ones(n, bool)
+    for i in range(n):
+        reached = np.array([i] if left[i] else [], np.int64)
+        left[i] = False
+        while len(reached):
+            rows = near[reached]
+            following = np.flatnonzero(rows.any(0) & left)
+            a += following.tolist()
+            b += reached[rows[:, following].argmax(0)].tolist()
+            left[following] = False
+            reached = following
+    return a, b
+
+
 def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, ``digest`` (of all shingles), ``keys`` (one a band) and ``shingles`` of each text with words."""
+    """``doc_id``, ``digest`` (of all shingles), ``keys`` (one a band), ``shingles`` and their ``size`` in bytes, of each text with words."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,37 +163,77 @@ def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
                 ends = np.append(starts[1:], len(text))
                 sets = [np.repeat(shingles[a:b], times[a:b]).tobytes() for a, b in zip(starts, ends)]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel()))
-                yield pa.record_batch([part.column("doc_id").take(pa.array(present)), pa.array(digest), lists, pa.array(sets, pa.binary())], names=["doc_id", "digest", "keys", "shingles"])
+                yield pa.record_batch([part.column("doc_id").take(pa.array(present)), pa.array(digest), lists, pa.array(sets, pa.binary()), pa.array([len(x) for x in sets], pa.int64())], names=["doc_id", "digest", "keys", "shingles", "size"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc_id {id_type}, digest long, keys array<long>, shingles binary")
+    return texts.mapInArrow(sign, f"doc_id {id_type}, digest long, keys array<long>, shingles binary, size long")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs of a document ``a`` and a representative ``b`` of one of its buckets, with both digests."""
+def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three tables about documents that share buckets.
+
+    Links (``a``, ``b``) of equal texts; pairs of a document ``a`` and a representative
+    ``b`` of one of its buckets; and the distinct texts (``key``, ``digest``, ``doc_id``)
+    of each bucket but for its representatives.
+    """
     keys = signed.select("doc_id", "digest", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(
+    sharing = stored(
         spread_join(keys, shared, ["key"], "doc_id").groupBy("doc_id", "digest").agg(F.sum("n").alias("company"), F.collect_list("key").alias("keys"))
-    ).select("doc_id", "digest", "company", F.explode("keys").alias("key"))
+    )
+    firsts = sharing.groupBy("digest").agg(F.min("doc_id").alias("b"))
+    equal = spread_join(sharing.select("digest", F.col("doc_id").alias("a")), firsts, ["digest"], "a").where("a != b").select("a", "b")
+    members = sharing.select("doc_id", "digest", "company", F.explode("keys").alias("key"))
     seat = F.pmod(F.xxhash64("digest", F.col("key") % 2), F.lit(_SEATS))
     foremost = members.groupBy("key", seat.alias("seat")).agg(F.max(F.struct("company", "digest", "doc_id")).alias("b"))
     seats = foremost.groupBy("key").agg(F.collect_list("b").alias("b"))
+    seated = spread_join(members, seats, ["key"], "doc_id")
+    pairs = seated.select(F.col("doc_id").alias("a"), "digest", F.explode("b").alias("b")).where("a != b.doc_id and digest != b.digest")
+    others = seated.where(~F.array_contains("b.digest", F.col("digest"))).groupBy("key", "digest").agg(F.min("doc_id").alias("doc_id"))
+    return equal, pairs.select("a", F.col("b.doc_id").alias("b")).distinct(), others
+
+
+def _blocks(others: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Texts (``doc_id``, ``digest``) to compare in each ``cell``: two blocks of a bucket, or a whole small one.
+
+    Any two texts of a bucket that are in different groups meet in a cell. Those of
+    its largest group don't meet each other for their own sake, so a few texts beside
+    a large group take few cells.
+    """
+    grouped = others.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    parts = stored(grouped.join(sizes, ["doc_id", "digest"]).select("key", "doc_id", "digest", "group", "size"))
+    by_group = parts.groupBy("key", "group").agg(F.sum("size").alias("size"))
+    buckets = by_group.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("all"), F.max(F.struct("size", "group")).alias("main")).where("n > 1")
+    count = lambda size: F.ceil(size / _BLOCK)
+    small = F.col("all") <= _BLOCK
+    buckets = buckets.select(
+        "key",
+        F.col("main.group").alias("main"),
+        F.when(small, 1).otherwise(count(F.col("all") - F.col("main.size"))).alias("n_open"),
+        F.when(small, 0).otherwise(count(F.col("main.size"))).alias("n_main"),
+    )
+    hashed, in_main = F.xxhash64("digest"), (F.col("group") == F.col("main")) & (F.col("n_main") > 0)
+    block = F.when(in_main, F.col("n_open") + F.pmod(hashed, F.greatest("n_main", F.lit(1)))).otherwise(F.pmod(hashed, "n_open"))
+    n = F.col("n_open") + F.col("n_main")
+    meets = lambda other: ((other != F.col("block")) | (n == 1)) & (F.least(other, "block") < F.col("n_open"))
     return (
-        spread_join(members, seats, ["key"], "doc_id")
-        .select(F.col("doc_id").alias("a"), "digest", F.explode("b").alias("b"))
-        .where("a != b.doc_id")
-        .select("a", F.col("b.doc_id").alias("b"), (F.col("digest") == F.col("b.digest")).alias("equal"))
-        .distinct()
+        spread_join(parts, buckets, ["key"], "digest")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0).cast("long"), n - 1), meets)))
+        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "doc_id", "digest")
     )
 
 
 def near_duplicate_links(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Links (``a``, ``b``) of documents with at least that weighted Jaccard similarity, enough to connect each group."""
+    """Links (``a``, ``b``) that connect the documents of each group.
+
+    They connect what all pairs of documents would that share a bucket and have at
+    least that weighted Jaccard similarity.
+    """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     weights = shingle_weights(texts)
     signed = stored(signatures(texts, weights))
-    pairs = stored(_candidates(signed))
+    equal, pairs, others = _candidates(signed)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
@@ -164,11 +242,19 @@ def near_duplicate_links(docs: DataFrame, similarity: float = 0.8, id_col: str =
             near = [_similarity(x, y, shared.value) >= similarity for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
+    def compare(cell: pa.Table) -> pa.Table:
+        a, b = _near_pairs(cell.column("shingles").to_pylist(), shared.value, similarity)
+        ids = cell.column("doc_id")
+        return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+
     sets = signed.select("doc_id", "shingles")
-    open_pairs = pairs.where("not equal").select("a", "b")
-    with_b = spread_join(open_pairs, sets.toDF("b", "y"), ["b"], "a")
+    with_b = spread_join(stored(pairs), sets.toDF("b", "y"), ["b"], "a")
     verified = with_b.join(sets.toDF("a", "x"), "a").select("a", "b", "x", "y").mapInArrow(verify, f"a {id_type}, b {id_type}")
-    return pairs.where("equal").select("a", "b").union(verified)
+    groups = stored(components(equal.union(verified)))
+    sizes = signed.select("doc_id", "digest", (F.col("size") + _LEAST).alias("size"))
+    cells = _blocks(others, groups, sizes).join(signed.select("doc_id", "digest", "shingles"), ["doc_id", "digest"])
+    more = cells.select("cell", "doc_id", "shingles").groupBy("cell").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return groups.toDF("a", "b").union(more)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
