@@ -8,13 +8,15 @@ before that (fact table, series values, changes, correlations) is distributed.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.config import PRODUCT_NAMES, PRODUCTS
-from pricepanel.operators.editions import keyed_rows
+from pricepanel.operators.editions import EDITION, KEY, keyed_rows, latest_edition_per_key
+from pricepanel.operators.panel import long_prices
+from pricepanel.operators.reshape import label_products, unpivot_prices
 from pricepanel.plans.panel import Panel
 from pricepanel.plans.reference_sql import with_series
 from pricepanel.plans.series import SERIES, annual_average_prices, value_days_before, weekly_change_rows
@@ -121,58 +123,78 @@ def changepoints(spark: SparkSession, root: str, window: int = 8, min_score: flo
 # ---------------------------------------------------------------- anomalies
 
 
-class _History(Panel):
-    """The panel as it was before the editions loaded from ``until`` on."""
+def _load_years(p: Panel) -> list[Column]:
+    """The starts (UTC) of the calendar years in which editions were loaded."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    years = p.side_tagged("modern_raw").where("loaded_at is not null").select(F.year(day)).distinct().collect()
+    return [F.lit(datetime(year, 1, 1, tzinfo=timezone.utc)) for (year,) in years] or [F.timestamp_micros(F.lit(0))]
 
-    def __init__(self, spark: SparkSession, root: str, until: Column):
-        super().__init__(spark, root)
-        self.until = until
 
-    def modern_raw(self, side: str) -> DataFrame:
-        return super().modern_raw(side).where(F.col("loaded_at") < self.until)
+def _period(starts: list[Column]) -> Column:
+    """How many of ``starts`` an edition's load has reached; one without a load time counts as new and has reached all."""
+    return sum(F.coalesce(F.col("loaded_at") >= start, F.lit(True)).cast("int") for start in starts)
 
 
-def _year_before_newest(p: Panel) -> Column:
-    newest = p.side_tagged("modern_raw").agg(F.max(F.unix_micros("loaded_at"))).first()[0] or 0
-    return F.timestamp_micros(F.lit(newest - 365 * 86_400_000_000))
+def _landed_amounts(p: Panel, starts: list[Column]) -> DataFrame:
+    """One row per amount of the editions loaded from the first of ``starts`` on, with their ``period``."""
+    cells = F.array(*[F.struct(F.lit(PRODUCT_NAMES[x]).alias("product_name"), F.col(x).cast("double").alias("price")) for x in PRODUCTS])
+    new = p.side_tagged("modern_staged").withColumn("period", _period(starts)).where("period > 0")
+    rows = new.select("period", "edition_id", "side", "date", "country_code", (F.col("side") == "gross").alias("taxes"), F.explode(cells).alias("_c"))
+    return rows.select("period", "edition_id", "side", "date", "country_code", "taxes", "_c.*").where("price is not null")
 
 
-def _landed_amounts(p: Panel, since: Column) -> DataFrame:
-    """One row per amount of the editions loaded from ``since`` on; an edition without a load time counts as new."""
-    cells = F.array(*[F.struct(F.lit(PRODUCT_NAMES[x]).alias("product_name"), F.col(x).cast("double").alias("price")) for x in PRODUCTS])
-    new = keyed_rows(p.side_tagged("modern_staged")).where(F.coalesce(F.col("loaded_at") >= since, F.lit(True)))
-    rows = new.select("edition_id", "side", "date", "country_code", (F.col("side") == "gross").alias("taxes"), F.explode(cells).alias("_c"))
-    return rows.select("edition_id", "side", "date", "country_code", "taxes", "_c.*").where("price is not null")
+def _known_before(p: Panel, starts: list[Column]) -> DataFrame:
+    """The series values (``known``) as they were before each ``period``: from editions of earlier periods only.
+
+    An edition's row stands from the period after its load until a later period has a
+    newer edition of the same week and country, so each is copied only to those periods.
+    """
+    last, ids = len(starts), ["period", *KEY]
+
+    def side(name: str, suffix: str) -> DataFrame:
+        rows = keyed_rows(p.modern_staged(name)).where("loaded_at is not null").withColumn("loaded", _period(starts)).where(F.col("loaded") < last)
+        until = F.lead("loaded", 1, last).over(Window.partitionBy(*KEY).orderBy("loaded"))
+        newest = latest_edition_per_key(rows, [*KEY, "loaded"]).withColumn("until", until)
+        standing = newest.select(*KEY, *EDITION, F.explode(F.sequence(F.col("loaded") + 1, "until")).alias("period"))
+        return rows.join(standing, KEY + EDITION).select(*ids, "exchange_rate", *[F.col(x).alias(x + suffix) for x in PRODUCTS])
+
+    modern = side("gross", "_with_taxes").join(side("net", "_wo_taxes").drop("exchange_rate"), ids)
+    legacy = long_prices(p.legacy_harmonized).withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(last))))
+    prices = label_products(unpivot_prices(modern, [*ids, "exchange_rate"]).unionByName(legacy)).join(p.lookup, "country_code", "left_semi")
+    values = prices.select("period", *SERIES, "date", "exchange_rate", "price").distinct().groupBy("period", *SERIES, "date")
+    return values.agg(F.avg("price").cast("double").alias("known")).where("known > 0")
 
 
 def price_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0, new_since: datetime | None = None) -> DataFrame:
-    """Every amount of the new editions, scored against what its series did before they came.
+    """Every landed amount, scored against what its series did before the amount's edition came.
 
-    Editions loaded from ``new_since`` on are new, by default those of the year up
-    to the newest load; later ones never change what is learned. The model is the
+    The editions of each calendar year of loads (UTC) are scored by a model of those
+    loaded before that year; later ones never change what is learned. With
+    ``new_since``, only editions loaded from then on are scored, all by a model of
+    those loaded before. An edition without a load time counts as new. The model is the
     median and the median absolute deviation of a series' weekly log changes. An
     amount is compared with the last known value of an earlier week: over a gap of
     n weeks the median counts n times, the deviation (1.4826 x MAD) root n times.
 
     ``is_anomaly`` marks ``|score| > threshold`` and all amounts of zero or less.
-    Those, and amounts of a series without earlier values or weekly changes, have no score.
+    Those, amounts without a date or country, and those of a series without earlier
+    values or weekly changes have no score.
     In a series whose changes never vary, any other change scores infinite.
     """
     p = Panel(spark, root)
-    since = _year_before_newest(p) if new_since is None else F.lit(new_since)
-    rows = _landed_amounts(p, since)
-    known = _History(spark, root, since).series.where("price > 0").select(*SERIES, "date", F.col("price").alias("known"))
-    asked = rows.select(*SERIES, "date").distinct().withColumn("asked", F.lit(True))
-    whole = Window.partitionBy(*SERIES)
+    starts = _load_years(p) if new_since is None else [F.lit(new_since)]
+    rows, keys = _landed_amounts(p, starts), ["period", *SERIES]
+    asked = keyed_rows(rows).select(*keys, "date").distinct().withColumn("asked", F.lit(True))
+    whole = Window.partitionBy(*keys)
     earlier = whole.orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
     model = (
-        known.join(asked, [*SERIES, "date"], "full")
+        _known_before(p, starts).join(asked, [*keys, "date"], "full")
         .withColumn("_last", F.last(F.when(F.col("known").isNotNull(), F.struct("date", "known")), ignorenulls=True).over(earlier))
-        .withColumn("_change", F.log(F.col("known") / value_days_before(7, value="known")))
+        .withColumn("_change", F.log(F.col("known") / value_days_before(7, keys, "known")))
         .withColumn("_median", F.median("_change").over(whole))
         .withColumn("_mad", F.median(F.abs(F.col("_change") - F.col("_median"))).over(whole))
         .where("asked")
-        .select(*SERIES, "date", F.col("_last.date").alias("previous_date"), F.col("_last.known").alias("previous_price"), "_median", "_mad")
+        .select(*keys, "date", F.col("_last.date").alias("previous_date"), F.col("_last.known").alias("previous_price"), "_median", "_mad")
     )
     weeks = F.datediff("date", "previous_date") / 7
     expected = F.col("previous_price") * F.exp(F.col("_median") * weeks)
@@ -181,7 +203,7 @@ def price_anomaly_model(spark: SparkSession, root: str, threshold: float = 6.0,
     flat = F.when(F.abs(departure) < 1e-9, 0.0).when(departure > 0, float("inf")).when(departure < 0, float("-inf"))
     score = F.when(spread > 0, F.try_divide(departure, spread)).when(spread == 0, flat)
     return (
-        rows.join(model, [*SERIES, "date"], "left")
+        rows.join(model, [*keys, "date"], "left")
         .withColumn("score", score)
         .select(
             "edition_id", "side", "date", "country_code", "product_name", "taxes", "price", "previous_date", "previous_price",

@@ -163,3 +163,20 @@ def test_anomalies_of_new_editions_against_earlier_history(spark, tmp_path):
     both = scored("both", new, later)
     assert len(both) == 4 and {k: v for k, v in both.items() if k[0] == 1} == first
     assert not both[2, "Euro-super 95"].is_anomaly
+
+
+def test_every_landed_amount_is_scored_by_earlier_years(spark):
+    import datetime as dt
+
+    from pricepanel.config import PRODUCTS
+    from pricepanel.plans.panel import Panel
+
+    root = sf_dir("sf0.001")
+    landed = Panel(spark, root).side_tagged("modern_staged")
+    found = analysis.price_anomaly_model(spark, root).cache()
+    assert found.count() == landed.select(F.explode(F.array(*PRODUCTS)).alias("price")).where("price is not null").count()
+    year = sorted(r[0] for r in landed.select(F.year("loaded_at")).distinct().collect() if r[0])[-2]
+    editions = [r[0] for r in landed.where(F.year("loaded_at") == year).select("edition_id").distinct().collect()]
+    alone = analysis.price_anomaly_model(spark, root, new_since=dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc))
+    rows = [sorted(map(str, x.where(F.col("edition_id").isin(editions)).collect())) for x in (found, alone)]
+    assert rows[0] == rows[1] != []
