@@ -91,7 +91,7 @@ def license_spans(
         grams.join(bounded_broadcast(templates), "gram", "left")
         .where("place = -1 or template is not null")
         .groupBy("doc_id", "template", "label", "phrase", "n_grams", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"), F.sum("n_words").alias("n_words"))
+        .agg(F.size(F.collect_set("at")).alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"), F.sum("n_words").alias("n_words"))
     )
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack), F.lit(True))
