@@ -4,12 +4,15 @@ Everything here is a built-in Spark expression, so it stays inside whole-stage
 code generation. Division and multiplication narrow their operands first:
 Spark types ``decimal(38,9) / decimal(38,9)`` as ``decimal(38,6)``, which
 rounds the quotient before the final two-place rounding and can flip a cent.
-Narrowed operands keep the quotient at 17 places and the product exact, at the
-price of a limit of 10^12 on amounts (a strict cast raises beyond it).
+Narrowed operands keep the quotient at 17 places and the product exact. What an
+operand has beyond that is divided or multiplied apart, so amounts have no limit
+but that of the decimal type.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -27,7 +30,6 @@ DECIMAL_COMMA = r"^-?[0-9]{1,3}(\.[0-9]{3})*,[0-9]{1,2}$"
 CELL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 _AMOUNT = DecimalType(21, 9)
-_FACTOR = DecimalType(16, 11)
 
 
 def _col(c: Column | str) -> Column:
@@ -84,12 +86,13 @@ def rounded_quotient(a: Column, b: Column, places: int) -> Column:
     """``a / b`` rounded half away from zero, exact for amounts of any size.
 
     A quotient of two wide decimals keeps six places only. So the remainder, which is
-    smaller than ``b``, is divided by itself, and the whole part is added to it.
+    smaller than ``b``, is divided by itself, and the whole part is added to it. Only for
+    a ``b`` of a trillion or more is the quotient rounded from its first six places.
     """
     a, b = a.cast(NUM), b.cast(NUM)
     part = (a % b).cast(_AMOUNT) / b.cast(_AMOUNT)
     whole = F.round(a / b - part, 0).cast(DecimalType(29, 0))
-    return (whole + F.round(part, places)).cast(NUM)
+    return F.when(F.abs(b) < 10**12, (whole + F.round(part, places)).cast(NUM)).otherwise(F.round(a / b, places).cast(NUM))
 
 
 def convert_currency(amount: Column, rate: Column, in_euros: Column) -> Column:
@@ -112,14 +115,22 @@ def fail_on_zero_rate(rate: Column) -> Column:
 def gross_from_parts(net: Column, excise: Column, vat: Column) -> Column:
     """``(net + excise) * (1 + vat / 100)``, exact, rounded to two places.
 
-    Whole billions are multiplied apart from the rest, so both products fit a decimal.
+    The product with 100 + VAT is the price in cents. Both operands are split into whole
+    billions and a rest, and only the product of the rests has a fraction to round.
     """
-    addend = DecimalType(37, 9)
-    base = net.cast(addend) + excise.cast(addend)
-    factor = (F.lit(1) + vat.cast(_AMOUNT) / F.lit(100)).cast(_FACTOR)
-    rest = (base % F.lit(10**9)).cast(DecimalType(18, 9))
-    billions = ((base - rest) / F.lit(10**9)).cast(DecimalType(19, 0))
-    return (billions * (factor * F.lit(10**9)).cast(DecimalType(16, 2)) + F.round(rest * factor, 2)).cast(NUM)
+    addend, whole = DecimalType(37, 9), DecimalType(38, 0)
+    rests, billions = [], []
+    for x in (net.cast(addend) + excise.cast(addend), F.lit(100) + vat.cast(addend)):
+        rests.append((x % F.lit(10**9)).cast(DecimalType(18, 9)))
+        billions.append(((x - rests[-1]) / F.lit(10**9)).cast(DecimalType(20, 0)))
+    shifted = [(r * F.lit(10**9)).cast(DecimalType(18, 0)) for r in rests]
+    cents = (
+        F.round(rests[0] * rests[1], 0).cast(whole)
+        + (billions[0] * shifted[1]).cast(whole)
+        + (billions[1] * shifted[0]).cast(whole)
+        + ((billions[0] * billions[1]).cast(DecimalType(19, 0)) * F.lit(10**18)).cast(whole)
+    )
+    return (cents * F.lit(Decimal("0.01"))).cast(NUM)
 
 
 def impute_gross(gross: Column, net: Column, excise: Column, vat: Column) -> Column:

@@ -13,7 +13,9 @@ partial-then-final aggregate for the distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.config import LEGACY_AMOUNT_COLUMNS, MODERN_ERA_START, PRODUCTS
@@ -70,6 +72,20 @@ def before_year(df: DataFrame, start: str = MODERN_ERA_START, col: str = "date")
     return df.where(F.col(col) < F.lit(start).cast("date"))
 
 
+def _with_each_product(df: DataFrame, change: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """``df`` with the measures of every product that ``change`` gives for a struct of them.
+
+    The products pass through one expression as an array. Written out for each column,
+    the generated method would outgrow what the JVM compiles.
+    """
+    measures = ("wo_taxes", "with_taxes", "vat", "excise")
+    parts = F.array(*[F.struct(*[F.col(f"{p}_{m}").alias(m) for m in measures]) for p in PRODUCTS])
+    changed = F.transform(parts, lambda x: F.struct(*[c.alias(m) for m, c in change(x).items()]))
+    names = list(change(F.col("_changed")))
+    out = df.withColumn("_changed", changed)
+    return out.withColumns({f"{p}_{m}": F.col("_changed")[i][m] for i, p in enumerate(PRODUCTS) for m in names}).drop("_changed")
+
+
 def convert_legacy(staged: DataFrame) -> DataFrame:
     """Legacy rows before 2005 with net, gross and excise in euros, gross not yet filled.
 
@@ -79,20 +95,16 @@ def convert_legacy(staged: DataFrame) -> DataFrame:
     """
     rate = fail_on_zero_rate(F.col("exchange_rate"))
     euros = F.col("price_in_euros")
-    cols = {}
-    for p in PRODUCTS:
-        for m in ("wo_taxes", "with_taxes", "excise"):
-            cols[f"{p}_{m}"] = convert_currency(F.col(f"{p}_{m}"), rate, euros)
-    return before_year(staged).withColumns(cols).withColumn("exchange_rate", rate)
+    checked = before_year(staged).withColumn("exchange_rate", rate)
+    converted = lambda x: {m: convert_currency(x[m], F.col("exchange_rate"), euros) for m in ("wo_taxes", "with_taxes", "excise")}
+    return _with_each_product(checked, converted)
 
 
 def fill_and_invert(converted: DataFrame) -> DataFrame:
     """Fill NULL gross prices from the converted parts, then invert the rate."""
-    out = [F.col("date"), F.col("country_code"), invert_rate(F.col("exchange_rate")).alias("exchange_rate")]
-    for p in PRODUCTS:
-        gross = impute_gross(F.col(f"{p}_with_taxes"), F.col(f"{p}_wo_taxes"), F.col(f"{p}_excise"), F.col(f"{p}_vat"))
-        out += [F.col(f"{p}_wo_taxes"), gross.alias(f"{p}_with_taxes"), F.col(f"{p}_vat"), F.col(f"{p}_excise")]
-    return converted.select(*out)
+    filled = _with_each_product(converted, lambda x: {"with_taxes": impute_gross(x["with_taxes"], x["wo_taxes"], x["excise"], x["vat"])})
+    measures = [f"{p}_{m}" for p in PRODUCTS for m in ("wo_taxes", "with_taxes", "vat", "excise")]
+    return filled.select("date", "country_code", invert_rate(F.col("exchange_rate")).alias("exchange_rate"), *measures)
 
 
 def harmonize_legacy(staged: DataFrame) -> DataFrame:
@@ -119,29 +131,31 @@ def combine_modern(gross: DataFrame, net: DataFrame) -> DataFrame:
     )
 
 
-def long_prices(wide: DataFrame) -> DataFrame:
-    """Long rows ``(date, country_code, exchange_rate, product, taxes, price)`` of a wide era."""
-    return unpivot_prices(wide.select(*WIDE_IDS, *[f"{p}_{s}" for p in PRODUCTS for s in ("with_taxes", "wo_taxes")]), WIDE_IDS)
+def long_prices(wide: DataFrame, *more: str) -> DataFrame:
+    """Long rows ``(date, country_code, exchange_rate, product, taxes, price)`` of a wide era, and ``more`` of its columns."""
+    ids = [*WIDE_IDS, *more]
+    return unpivot_prices(wide.select(*ids, *[f"{p}_{s}" for p in PRODUCTS for s in ("with_taxes", "wo_taxes")]), ids)
+
+
+def labelled_prices(long: DataFrame, lookup: DataFrame, *more: str) -> DataFrame:
+    """Long rows with the nine fact columns, and ``more`` of their own; repeats stay."""
+    return enrich_country(label_products(long), lookup).select(
+        "date",
+        "country_name",
+        "country_code",
+        "product_name",
+        "price_units",
+        resolve_currency(F.col("exchange_rate"), F.col("_lu_currency")).alias("currency_code"),
+        F.col("exchange_rate").alias("euro_exch_rate"),
+        "price",
+        "taxes",
+        *more,
+    )
 
 
 def fact_rows(legacy: DataFrame, modern: DataFrame, lookup: DataFrame) -> DataFrame:
     """The nine-column fact rows of both eras, distinct over all nine columns, unordered."""
-    long = long_prices(legacy).unionByName(long_prices(modern))
-    enriched = enrich_country(label_products(long), lookup)
-    return (
-        enriched.select(
-            "date",
-            "country_name",
-            "country_code",
-            "product_name",
-            "price_units",
-            resolve_currency(F.col("exchange_rate"), F.col("_lu_currency")).alias("currency_code"),
-            F.col("exchange_rate").alias("euro_exch_rate"),
-            "price",
-            "taxes",
-        )
-        .distinct()
-    )
+    return labelled_prices(long_prices(legacy).unionByName(long_prices(modern)), lookup).distinct()
 
 
 def order_latest_first(df: DataFrame) -> DataFrame:

@@ -53,6 +53,12 @@ def failures_of(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame
     return counts.select(F.explode(rows).alias("r")).select(F.lit(model).alias("model"), "r.column_name", "r.check_name", "r.failures")
 
 
+def failing_rows(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row of ``df`` once for every check that it fails, with the check's ``column_name`` and ``check_name``."""
+    failed = [F.when(c.fails, F.struct(F.lit(c.column).alias("column_name"), F.lit(c.name).alias("check_name"))) for c in checks]
+    return df.select("*", F.explode(F.array_compact(F.array(*failed))).alias("_failed")).select(*df.columns, "_failed.column_name", "_failed.check_name")
+
+
 def report(models: Iterable[tuple[str, DataFrame, Sequence[Check]]]) -> DataFrame:
     """Failure counts of every check of every model."""
     parts = [failures_of(df, name, checks) for name, df, checks in models]

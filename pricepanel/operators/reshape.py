@@ -62,11 +62,6 @@ def label_products(df: DataFrame, product_col: str = "product") -> DataFrame:
     )
 
 
-def product_of_name(name: Column) -> Column:
-    """Column prefix of a product display name."""
-    return literal_map({v: k for k, v in PRODUCT_NAMES.items()})[name]
-
-
 def enrich_country(df: DataFrame, lookup: DataFrame, key: str = "country_code") -> DataFrame:
     """Left join to the country lookup on exact code equality.
 

@@ -3,6 +3,8 @@
 ``Panel(spark, root)`` names the tables under ``root`` and builds each derived
 model on first use. Nothing runs until a query acts on a DataFrame, so a query
 using only the modern tables never scans the legacy one.
+``replaced`` names tables to use instead of those under ``root``, so a rebuild
+from other sources goes through the same models.
 """
 
 from __future__ import annotations
@@ -17,21 +19,22 @@ from pricepanel.sources import tables
 
 
 class Panel:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.replaced = replaced or {}
 
     # raw tables
     @cached_property
     def lookup(self) -> DataFrame:
-        return tables.read_country_codes(self.spark, self.root)
+        return self.replaced.get("country_codes") or tables.read_country_codes(self.spark, self.root)
 
     @cached_property
     def legacy_raw(self) -> DataFrame:
-        return tables.read_legacy_prices(self.spark, self.root)
+        return self.replaced.get("legacy_prices") or tables.read_legacy_prices(self.spark, self.root)
 
     def modern_raw(self, side: str) -> DataFrame:
-        return tables.read_modern(self.spark, self.root, side)
+        return self.replaced.get(f"modern_{side}") or tables.read_modern(self.spark, self.root, side)
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricepanel.config import LEGACY_AMOUNT_COLUMNS, PRODUCTS
 from pricepanel.functions import decimal_comma_value, is_decimal_comma, parse_amount, parse_failed
 from pricepanel.operators import quality as qc
+from pricepanel.operators.panel import FACT_COLUMNS
 from pricepanel.operators.reshape import bounded_broadcast, stack_by_name
 from pricepanel.plans.panel import Panel
 from pricepanel.sources.tables import TABLE_SCHEMAS
@@ -185,11 +186,15 @@ EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
 # ------------------------------------------------------------ check report
 
 
+def fact_checks() -> list[qc.Check]:
+    """The declared checks of the fact table."""
+    return [*(qc.not_null(c) for c in FACT_COLUMNS), qc.nonnegative("euro_exch_rate"), qc.nonnegative("price")]
+
+
 def declared_checks(p: Panel) -> list[tuple[str, DataFrame, list[qc.Check]]]:
     """The 87 declared checks, grouped by the model they run on."""
     legacy_decimals = LEGACY_TEXT_COLUMNS
     modern_decimals = MODERN_TEXT_COLUMNS
-    fact_cols = ["date", "country_name", "country_code", "product_name", "price_units", "currency_code", "euro_exch_rate", "price", "taxes"]
     return [
         (
             "stage_legacy_prices",
@@ -204,7 +209,7 @@ def declared_checks(p: Panel) -> list[tuple[str, DataFrame, list[qc.Check]]]:
             [qc.not_null("date"), qc.not_null("country_code")] + [qc.negative(c) for c in legacy_decimals],
         ),
         ("combine_modern_prices", p.modern_combined, [qc.not_null("date"), qc.not_null("country_code")]),
-        ("prices_long", p.fact, [qc.not_null(c) for c in fact_cols] + [qc.nonnegative("euro_exch_rate"), qc.nonnegative("price")]),
+        ("prices_long", p.fact, fact_checks()),
     ]
 
 

@@ -563,10 +563,17 @@ INTERPOLATE_MISSING_WEEKS_SQL = with_series(
 
 def missing_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing weeks inside each series, on the 7-day grid from its first date."""
-    s = _series(spark, root)
-    first = F.min("date").over(Window.partitionBy(*SERIES))
-    on_grid = s.withColumn("_first", first).where(F.datediff("date", "_first") % 7 == 0)
-    nxt = on_grid.withColumn("_next", F.lead("date").over(_by_series()))
+    return gaps_of(_series(spark, root))
+
+
+def gaps_of(s: DataFrame) -> DataFrame:
+    """The gaps of series values: first and last missing date of each and their number."""
+    whole = Window.partitionBy(*SERIES)
+    s = s.withColumns({"_first": F.min("date").over(whole), "_last": F.max("date").over(whole)})
+    on_grid = s.where(F.datediff("date", "_first") % 7 == 0)
+    # The last date may lie off the grid; the grid ends with the week before it.
+    beyond = F.date_add("_last", 7 - F.datediff("_last", "_first") % 7)
+    nxt = on_grid.withColumn("_next", F.coalesce(F.lead("date").over(_by_series()), beyond))
     gaps = nxt.where(F.datediff("_next", "date") > 7)
     return gaps.select(
         *SERIES,
@@ -577,8 +584,9 @@ def missing_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 
 MISSING_WEEKS_SQL = with_series(
-    ", g AS (SELECT *, lead(date) OVER (PARTITION BY country_code, product_name, taxes ORDER BY date) AS nd FROM "
-    "(SELECT *, min(date) OVER (PARTITION BY country_code, product_name, taxes) AS f FROM sv) WHERE (date - f) % 7 = 0) "
+    ", g AS (SELECT *, coalesce(lead(date) OVER (PARTITION BY country_code, product_name, taxes ORDER BY date), l + CAST(7 - (l - f) % 7 AS INTEGER)) AS nd FROM "
+    "(SELECT *, min(date) OVER (PARTITION BY country_code, product_name, taxes) AS f, max(date) OVER (PARTITION BY country_code, product_name, taxes) AS l FROM sv) "
+    "WHERE (date - f) % 7 = 0) "
     "SELECT country_code, product_name, taxes, CAST(date + 7 AS DATE) AS gap_start, CAST(nd - 7 AS DATE) AS gap_end, "
     "CAST((nd - date) / 7 - 1 AS BIGINT) AS weeks FROM g WHERE nd - date > 7"
 )
@@ -654,6 +662,45 @@ NEXT_WEEK_FORECAST_SQL = with_series(
 )
 
 
+def forecast_backtest(spark: SparkSession, root: str, window_weeks: int = 26, min_points: int = 8) -> DataFrame:
+    """How far off :func:`next_week_forecast` would have been on every past date of each series.
+
+    Each date gets the line through the values of the weeks up to it, from a sliding window,
+    and is compared with the value seven days later; ``naive_abs_error`` is that of keeping
+    the date's own value. Dates without a value seven days later are left out.
+    """
+    day = F.unix_date("date")
+    by_day = Window.partitionBy(*SERIES).orderBy("_day")
+    seen = by_day.rangeBetween(-(window_weeks - 1) * 7, 0)
+    s = _series(spark, root).withColumn("_day", day).withColumn("_x", F.col("_day") / 7)
+    slope = F.try_divide(F.covar_pop("price", "_x").over(seen), F.var_pop("_x").over(seen))
+    tried = s.select(
+        *SERIES,
+        "price",
+        F.first("price").over(by_day.rangeBetween(7, 7)).alias("_actual"),
+        F.count("*").over(seen).alias("_points"),
+        (F.avg("price").over(seen) + slope * (F.col("_x") + 1 - F.avg("_x").over(seen))).alias("_forecast"),
+    ).where(F.col("_actual").isNotNull() & (F.col("_points") >= min_points))
+    error = F.col("_forecast") - F.col("_actual")
+    return tried.groupBy(*SERIES).agg(
+        F.count("*").alias("forecasts"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("price") - F.col("_actual"))).alias("naive_abs_error"),
+    )
+
+
+FORECAST_BACKTEST_SQL = with_series(
+    ", f AS (SELECT a.country_code, a.product_name, a.taxes, a.date, any_value(a.price) AS now, any_value(n.price) AS actual, "
+    "regr_intercept(b.price, (b.date - a.date) / 7.0) + regr_slope(b.price, (b.date - a.date) / 7.0) AS forecast "
+    "FROM sv a JOIN sv n ON n.country_code = a.country_code AND n.product_name = a.product_name AND n.taxes = a.taxes AND n.date = a.date + 7 "
+    "JOIN sv b ON b.country_code = a.country_code AND b.product_name = a.product_name AND b.taxes = a.taxes AND b.date BETWEEN a.date - 175 AND a.date "
+    "GROUP BY a.country_code, a.product_name, a.taxes, a.date HAVING count(*) >= 8) "
+    "SELECT country_code, product_name, taxes, count(*) AS forecasts, avg(abs(forecast - actual)) AS mean_abs_error, avg(forecast - actual) AS bias, "
+    "avg(abs(now - actual)) AS naive_abs_error FROM f GROUP BY ALL"
+)
+
+
 # ------------------------------------------------------------ convergence
 
 

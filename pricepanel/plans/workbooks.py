@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.config import LEGACY_RAW_COLUMNS, MODERN_COLUMNS, MODERN_HEADERS, PRODUCTS
+from pricepanel.config import LEGACY_RAW_COLUMNS, MODERN_COLUMNS, MODERN_HEADERS
 from pricepanel.functions import is_plain_number, utc_midnight
 from pricepanel.functions.amounts import CELL_DATETIME
 from pricepanel.operators import editions, panel, sheets
@@ -79,11 +79,11 @@ SHEET_LAYOUT_AUDIT_SQL = (
 
 def quarantined_sheets(spark: SparkSession, root: str) -> DataFrame:
     """The stacked sheets that the loaders leave out because their labels and blocks differ in number."""
-    audit = sheet_layout_audit(spark, root).where(~F.col("consistent"))
+    audit = sheet_layout_audit(spark, root).where(~F.col("consistent") & F.col("file").startswith("history/"))
     return audit.select("file", "sheet", (F.col("sheet") == "Prices with taxes, per CTR").alias("taxes"), "labels", "blocks", "anchor_date")
 
 
-QUARANTINED_SHEETS_SQL = f"SELECT file, sheet, sheet = 'Prices with taxes, per CTR' AS taxes, labels, blocks, anchor_date FROM ({SHEET_LAYOUT_AUDIT_SQL}) WHERE NOT consistent"
+QUARANTINED_SHEETS_SQL = f"SELECT file, sheet, sheet = 'Prices with taxes, per CTR' AS taxes, labels, blocks, anchor_date FROM ({SHEET_LAYOUT_AUDIT_SQL}) WHERE NOT consistent AND file LIKE 'history/%'"
 
 
 def header_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -192,16 +192,16 @@ def newest_workbook(cells: DataFrame) -> DataFrame:
     )
 
 
-def as_edition(rows: DataFrame, newest: DataFrame) -> DataFrame:
-    """Extracted rows as one landed edition: the workbook id and its publication time."""
-    return rows.join(newest, "file").select(
-        F.col("ident").cast("long").alias("edition_id"),
-        utc_midnight(F.col("published")).alias("loaded_at"),
-        "date",
-        "exchange_rate",
-        "country_code",
-        *PRODUCTS,
-    ).select(*MODERN_COLUMNS)
+def as_editions(rows: DataFrame) -> DataFrame:
+    """Extracted rows as landed ones: each workbook is an edition with the id and the publication day in its file name."""
+    name = r"(\d{8})_(\d+)\.xlsx$"
+    landed = rows.withColumns(
+        {
+            "edition_id": F.regexp_extract("file", name, 2).try_cast("long"),
+            "loaded_at": utc_midnight(F.try_to_date(F.regexp_extract("file", name, 1), "yyyyMMdd")),
+        }
+    )
+    return landed.select(*MODERN_COLUMNS)
 
 
 def refresh_weekly(spark: SparkSession, root: str) -> DataFrame:
@@ -220,8 +220,9 @@ def refresh_weekly(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError("no history workbook in the cells")
     newest_cells = p.cells.where(F.col("file") == newest_file.file)
     for side in ("gross", "net"):
-        rows, _ = sheets.extract_modern(newest_cells, side)
-        sinks.publish_table(as_edition(rows, newest), f"{base}/modern_{side}")
+        rows, audit = sheets.extract_modern(newest_cells, side)
+        sinks.publish_table(audit.where(~F.col("consistent")), f"{base}/quarantined_sheets_{side}")
+        sinks.publish_table(as_editions(rows), f"{base}/modern_{side}")
     gross = sinks.read_published(spark, f"{base}/modern_gross")
     net = sinks.read_published(spark, f"{base}/modern_net")
     staged = {s: panel.stage_modern(editions.current_rows(df)) for s, df in (("gross", gross), ("net", net))}

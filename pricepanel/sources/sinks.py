@@ -68,6 +68,23 @@ def committed_versions(spark: SparkSession, target: str) -> list[str]:
     return [f"{target.rstrip('/')}/{n}" for n in sorted(names)]
 
 
+def write_version(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``target``, which readers ignore until it is committed; returns its path."""
+    path = f"{target.rstrip('/')}/{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    df.sparkSession.sparkContext.setJobDescription(f"write {target}")
+    writer.parquet(path)
+    return path
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Make a written version the current one."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
 class FailedChecks(ValueError):
     """A table was not published because some of its rows fail a check."""
 
@@ -79,21 +96,12 @@ def publish_table(df: DataFrame, target: str, partition_by: list[str] | None = N
     row fails one, :class:`FailedChecks` is raised and the previous version stays current.
     """
     spark = df.sparkSession
-    version = f"{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{target.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    spark.sparkContext.setJobDescription(f"publish {target}")
-    if not checks:
-        writer.parquet(path)
-        return path
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    failed = failures_of(spark.read.schema(df.schema).parquet(path), target, checks).where("failures > 0").collect()
-    if failed:
-        raise FailedChecks(f"{target}: " + ", ".join(f"{r.column_name} {r.check_name} fails in {r.failures} rows" for r in failed))
-    fs, marker = _fs(spark, f"{path}/_SUCCESS")
-    fs.create(marker).close()
+    path = write_version(df, target, partition_by)
+    if checks:
+        failed = failures_of(spark.read.schema(df.schema).parquet(path), target, checks).where("failures > 0").collect()
+        if failed:
+            raise FailedChecks(f"{target}: " + ", ".join(f"{r.column_name} {r.check_name} fails in {r.failures} rows" for r in failed))
+    commit_version(spark, path)
     return path
 
 
@@ -112,6 +120,31 @@ def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return reader.parquet(versions[-1])
 
 
+class Release:
+    """Tables that are replaced together.
+
+    Each table is written beside the current one. :meth:`commit` then publishes one small
+    list of where all of them lie, so readers see either all old tables or all new ones.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self.target = spark, target.rstrip("/")
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of the release and read it back."""
+        self.paths[name] = write_version(df, f"{self.target}/{name}")
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def commit(self) -> None:
+        publish_table(self.spark.createDataFrame(list(self.paths.items()), "name string, path string").coalesce(1), f"{self.target}/release")
+
+    def current(self, name: str) -> DataFrame:
+        """A table of the newest committed release."""
+        paths = {r.name: r.path for r in read_published(self.spark, f"{self.target}/release").collect()}
+        return self.spark.read.parquet(paths[name])
+
+
 class MergedTable:
     """A table kept by partition, of which each commit replaces some partitions or none.
 

@@ -91,5 +91,21 @@ def read_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Country lookup from a CSV file with a header; a blank euro year is NULL."""
-    return spark.read.csv(path, header=True, schema=COUNTRY_CODES_SCHEMA)
+    """Country lookup from a UTF-8 CSV file with a header.
+
+    Text passes unchanged, line breaks and white space inside quotes included. An empty
+    field is NULL, a quoted empty one an empty text. A record with missing fields or a
+    euro year that is no integer fails the job.
+    """
+    options = {
+        "header": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+        "multiLine": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "nullValue": "\0",  # an empty field reads as this value, a quoted one as the empty text
+        "emptyValue": "",
+    }
+    return spark.read.options(**options).csv(path, schema=COUNTRY_CODES_SCHEMA)

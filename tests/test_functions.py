@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
@@ -191,3 +191,21 @@ def test_every_product_is_converted(spark):
         values[f"{p}_wo_taxes"] = "10"
     out = harmonize_legacy(stage_legacy(spark.createDataFrame([Row(**values)], LEGACY_PRICES_SCHEMA))).first()
     assert all(out[f"{p}_wo_taxes"] == Decimal("2.50") for p in PRODUCTS)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_gross_with_any_vat(spark, ansi):
+    """A VAT text with a decimal comma reads as a huge percentage; the price is still exact."""
+    cases = [("100.01", "7.5", "19,600000"), ("123456789012.34", "0.01", "19.6"), ("-5.55", "0", "12345678901.123456789"), ("0.005", "0", "0")]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame(cases, "net string, excise string, vat string").select(*[parse_amount(c).alias(c) for c in ("net", "excise", "vat")])
+        got = [r[0] for r in df.select(gross_from_parts(F.col("net"), F.col("excise"), F.col("vat"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    with localcontext() as context:
+        context.prec = 60
+        parts = [[Decimal(x.replace(",", "")) for x in case] for case in cases]
+        want = [((n + e) * (100 + v) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP) for n, e, v in parts]
+    assert got == want
