@@ -1,10 +1,10 @@
 """Table extraction from the cell table ``(file, sheet, row, col, value)``.
 
-DataFrames have no row order, so positions are explicit. Every window is
-partitioned by ``(file, sheet)`` and holds only the label or date cells of one
-sheet, which Excel bounds. Rows are assigned to blocks by expanding each
-block's row range and equi-joining on ``(file, sheet, row)``; a row belongs
-to at most one block, so the expansion is never larger than the sheet.
+DataFrames have no row order, so positions are explicit. The cells are read and
+shuffled once, by ``(file, sheet)``. Each cell then sees its sheet's labels and
+block starts, a few dozen at most, and from its row follows the block it is in.
+All later windows and the pivot into rows stay within a sheet, whose size Excel
+bounds, so they need no further exchange.
 """
 
 from __future__ import annotations
@@ -68,56 +68,28 @@ def is_cell_date(c: Column) -> Column:
     return c.rlike(CELL_DATETIME)
 
 
-def label_cells(cells: DataFrame, layout: StackedLayout) -> DataFrame:
-    """Country labels of stacked sheets in row order: ``(file, sheet, n, label)``."""
-    c = cells.where((F.col("sheet") == layout.sheet) & (F.col("col") == layout.label_col) & (F.col("row") > 1))
-    if layout.label_pattern:
-        c = c.where(F.col("value").rlike(layout.label_pattern))
-    return c.select(*SHEET, F.row_number().over(Window.partitionBy(*SHEET).orderBy("row")).alias("n"), F.col("value").alias("label"))
+def _label(layout: StackedLayout) -> Column:
+    """Whether a cell is a country label of a stacked sheet."""
+    c = (F.col("row") > 1) & (F.col("col") == layout.label_col)
+    return c & F.col("value").rlike(layout.label_pattern) if layout.label_pattern else c
 
 
-def anchored_starts(cells: DataFrame, layout: StackedLayout) -> DataFrame:
-    """Rows dated like the sheet's first dated row: ``(file, sheet, n, start, anchor)``, n from 1."""
-    dated = cells.where(
-        (F.col("sheet") == layout.sheet) & (F.col("col") == layout.date_col) & (F.col("row") > 1) & is_cell_date(F.col("value"))
-    )
-    w = Window.partitionBy(*SHEET).orderBy("row")
-    first = F.first("value").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    last_row = F.max("row").over(Window.partitionBy(*SHEET))
-    marked = dated.select(*SHEET, "row", "value", first.alias("anchor"), last_row.alias("_last_dated"))
-    return marked.where(F.col("value") == F.col("anchor")).select(
-        *SHEET, F.row_number().over(w).alias("n"), F.col("row").alias("start"), "anchor", "_last_dated"
-    )
+def _dated(layout: StackedLayout) -> Column:
+    """Whether a cell is the date of a row of a stacked sheet."""
+    return (F.col("row") > 1) & (F.col("col") == layout.date_col) & is_cell_date(F.col("value"))
 
 
-def block_bounds(cells: DataFrame, layout: StackedLayout) -> DataFrame:
-    """Blocks of stacked sheets: ``(file, sheet, n, start, end)``.
+def layout_audit(cells: DataFrame, layout: StackedLayout) -> DataFrame:
+    """Label and block counts of each stacked sheet: ``(file, sheet, labels, blocks, consistent, anchor_date)``.
 
-    A block ends ``gap`` rows before the next start; the last one at the
-    sheet's last dated row.
+    A block starts wherever the sheet's first date recurs.
     """
-    starts = anchored_starts(cells, layout)
-    nxt = F.lead("start").over(Window.partitionBy(*SHEET).orderBy("n"))
-    return starts.select(*SHEET, "n", "start", F.coalesce(nxt - layout.gap, F.col("_last_dated")).alias("end"), "anchor")
-
-
-def layout_audit(cells: DataFrame, layout: StackedLayout) -> DataFrame:
-    """Label and block counts of each stacked sheet: ``(file, sheet, labels, blocks, consistent, anchor_date)``."""
-    sheets = cells.where(F.col("sheet") == layout.sheet).select(*SHEET).distinct()
-    labels = label_cells(cells, layout).groupBy(*SHEET).agg(F.count("*").alias("labels"))
-    blocks = anchored_starts(cells, layout).groupBy(*SHEET).agg(F.count("*").alias("blocks"), F.first("anchor").alias("_anchor"))
-    return (
-        sheets.join(labels, SHEET, "left")
-        .join(blocks, SHEET, "left")
-        .select(
-            *SHEET,
-            F.coalesce("labels", F.lit(0)).cast("long").alias("labels"),
-            F.coalesce("blocks", F.lit(0)).cast("long").alias("blocks"),
-            parse_cell_date(F.col("_anchor")).alias("anchor_date"),
-        )
-        .withColumn("consistent", F.col("labels") == F.col("blocks"))
-        .select(*SHEET, "labels", "blocks", "consistent", "anchor_date")
+    dates = cells.where(F.col("sheet") == layout.sheet).groupBy(*SHEET, F.when(_dated(layout), F.col("value")).alias("date"))
+    counted = dates.agg(F.count_if(_label(layout)).alias("labels"), F.min(F.when(_dated(layout), F.col("row"))).alias("first"), F.count("*").alias("n"))
+    sheets = counted.groupBy(*SHEET).agg(
+        F.sum("labels").alias("labels"), F.coalesce(F.min_by("n", "first"), F.lit(0)).cast("long").alias("blocks"), F.min_by("date", "first").alias("anchor")
     )
+    return sheets.select(*SHEET, "labels", "blocks", (F.col("labels") == F.col("blocks")).alias("consistent"), parse_cell_date(F.col("anchor")).alias("anchor_date"))
 
 
 def _mapped_header(value: Column) -> Column:
@@ -129,20 +101,40 @@ def _pivot_rows(data: DataFrame, keys: list[str], names: list[str]) -> DataFrame
     return data.groupBy(*keys).agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names])
 
 
-def split_stacked(cells: DataFrame, layout: StackedLayout, consistent: DataFrame) -> DataFrame:
+def placed_cells(cells: DataFrame, layout: StackedLayout) -> DataFrame:
+    """Cells of consistent stacked sheets with their block: its number ``n``, ``label``, first row ``start`` and last row ``end``.
+
+    The n-th label belongs to the n-th block. A block ends ``gap`` rows before the next
+    start, the last one at the sheet's last dated row.
+    """
+    sheet, row, dated = Window.partitionBy(*SHEET), F.col("row"), F.when(_dated(layout), F.col("row"))
+    anchored = cells.where(F.col("sheet") == layout.sheet).withColumn("_anchor", F.min_by("value", dated).over(sheet))
+    seen = anchored.withColumns(
+        {
+            "_starts": F.sort_array(F.collect_list(F.when(F.col("value") == F.col("_anchor"), dated)).over(sheet)),
+            "_labels": F.sort_array(F.collect_list(F.when(_label(layout), F.struct("row", "value"))).over(sheet)),
+            "_last": F.max(dated).over(sheet),
+        }
+    ).where(F.size("_starts") == F.size("_labels"))
+    n = F.size(F.filter("_starts", lambda s: s <= row + layout.header_offset))
+    placed = seen.withColumn("n", n).where("n > 0")
+    return placed.select(
+        *SHEET,
+        "row",
+        "col",
+        "value",
+        "n",
+        F.get("_labels", F.col("n") - 1)["value"].alias("label"),
+        F.get("_starts", F.col("n") - 1).alias("start"),
+        F.coalesce(F.get("_starts", F.col("n")) - layout.gap, F.col("_last")).alias("end"),
+    )
+
+
+def split_stacked(cells: DataFrame, layout: StackedLayout) -> DataFrame:
     """Rows of every block of consistent stacked sheets: ``(file, country_code, date, rate, products)``."""
-    bounds = block_bounds(cells, layout).join(consistent, SHEET, "left_semi")
-    labelled = bounds.join(label_cells(cells, layout), SHEET + ["n"])
-    first_row = F.col("start") - layout.header_offset
-    # Blocks closer together than the gap have no data rows; sequence() would count down.
-    span = F.when(F.col("end") >= first_row, F.sequence(first_row, F.col("end"))).otherwise(F.array(first_row))
-    rows = labelled.select(*SHEET, "n", "label", "start", F.explode(span).alias("row"))
-    sheet_cells = cells.where(F.col("sheet") == layout.sheet)
-    placed = rows.join(sheet_cells, SHEET + ["row"])
-    headers = placed.where(F.col("row") == F.col("start") - layout.header_offset).select(
-        *SHEET, "n", "col", _mapped_header(F.col("value")).alias("name")
-    ).where(F.col("name").isNotNull())
-    data = placed.where(F.col("row") >= F.col("start")).join(headers, SHEET + ["n", "col"], "left")
+    header = F.when(F.col("row") == F.col("start") - layout.header_offset, _mapped_header(F.col("value")))
+    named = placed_cells(cells, layout).withColumn("name", F.max(header).over(Window.partitionBy(*SHEET, "n", "col")))
+    data = named.where(F.col("row").between(F.col("start"), F.col("end")))
     return _pivot_rows(data, SHEET + ["n", "label", "row"], RAW_MODERN_COLUMNS).withColumnRenamed("label", "country_code").drop("n")
 
 
@@ -150,11 +142,10 @@ def split_single(cells: DataFrame, layout: SingleLayout, stacked_sheet: str) ->
     """Rows of single-country sheets named ``<prefix><code>``."""
     c = cells.where(F.col("sheet").startswith(layout.prefix) & (F.col("sheet") != stacked_sheet))
     code = F.substring(F.col("sheet"), len(layout.prefix) + 1, 1_000)
-    headers = c.where(F.col("row") == layout.header_row).select(*SHEET, "col", _mapped_header(F.col("value")).alias("name")).where(
-        F.col("name").isNotNull()
-    )
-    last = layout.first_row + layout.max_rows - 1
-    data = c.where(F.col("row").between(layout.first_row, last)).join(headers, SHEET + ["col"], "left")
+    header = F.when(F.col("row") == layout.header_row, _mapped_header(F.col("value")))
+    # Dealt by sheet first, the window by column and the pivot by row need no exchange of their own.
+    named = c.repartition(*SHEET).withColumn("name", F.max(header).over(Window.partitionBy(*SHEET, "col")))
+    data = named.where(F.col("row").between(layout.first_row, layout.first_row + layout.max_rows - 1))
     return _pivot_rows(data.withColumn("country_code", code), SHEET + ["country_code", "row"], RAW_MODERN_COLUMNS)
 
 
@@ -167,8 +158,7 @@ def extract_modern(cells: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     stacked, single = LAYOUTS[side]
     hist = history_cells(cells)
     audit = layout_audit(hist, stacked)
-    consistent = audit.where(F.col("consistent")).select(*SHEET)
-    parts = split_stacked(hist, stacked, consistent).unionByName(split_single(hist, single, stacked.sheet))
+    parts = split_stacked(hist, stacked).unionByName(split_single(hist, single, stacked.sheet))
     out = parts.select(
         "file",
         parse_cell_date(F.col("date")).alias("date"),

@@ -129,6 +129,15 @@ def test_extraction_matches_brute_force(spark, side):
     assert got == want
 
 
+@pytest.mark.parametrize("side", ["net", "gross"])
+def test_cells_are_read_once_for_each_kind_of_sheet(spark, side):
+    cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{data_dir()}/odd/bulletin_cells.parquet")
+    rows, audit = sheets.extract_modern(cells, side)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (rows, audit)]
+    assert [p.count("FileScan") for p in plans] == [2, 1]
+    assert plans[0].count("Exchange hashpartitioning") == 2
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
