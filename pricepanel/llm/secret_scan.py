@@ -40,8 +40,8 @@ STRONG = ("assign", "access", "hex")
 _NEEDS = {"identifier": ["secret"], "secret": ["identifier"], "endpoint": ["identifier", "secret"]}
 
 
-def _parts(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of each part of a credential; ends are exclusive."""
+def _strong_parts(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of each part that counts alone; ends are exclusive."""
     if _KEYWORD.search(text):
         for m in _ASSIGN.finditer(text):
             if len(m[1]) >= 6:
@@ -50,21 +50,37 @@ def _parts(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _ACCESS.finditer(text):
             if m.end() - m.start() >= 20:
                 yield "access", *m.span()
-    strong = [m.span() for m in _HEX.finditer(text)]
-    yield from (("hex", *span) for span in strong)
-    if ":" in text or "=" in text:
-        yield from (("user", *m.span()) for m in _USER.finditer(text))
+    yield from (("hex", *m.span()) for m in _HEX.finditer(text))
+
+
+def _weak_parts(text: str) -> Iterator[tuple[str, int, int]]:
     if "://" in text:
         yield from (("endpoint", *m.span()) for m in _ENDPOINT.finditer(text))
+    if ":" in text or "=" in text:
+        yield from (("user", *m.span()) for m in _USER.finditer(text))
     for m in _OPAQUE.finditer(text):
-        if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and m.span() not in strong:
+        if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]):
             yield "opaque", *m.span()
 
 
+def _parts(text: str) -> list[tuple[str, int, int]]:
+    """All parts of credentials. The same characters are one part only, so that no weak part completes itself."""
+    found, weak = list(_strong_parts(text)), list(_weak_parts(text))
+    if weak:
+        taken = bytearray(len(text))
+        for _, start, end in found:
+            taken[start:end] = b"\1" * (end - start)
+        for kind, start, end in weak:
+            if 1 not in taken[start:end]:
+                taken[start:end] = b"\1" * (end - start)
+                found.append((kind, start, end))
+    return found
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch):
-            rows = [[(kind, start, end) for kind, start, end in _parts(text or "")] for text in part.column("text").to_pylist()]
+            rows = [_parts(text or "") for text in part.column("text").to_pylist()]
             kinds = pa.struct([("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
             found = pa.array([[dict(zip(("kind", "first", "last"), x)) for x in row] for row in rows], pa.list_(kinds))
             yield pa.record_batch([part.column("doc_id"), found], names=["doc_id", "parts"])
@@ -76,7 +92,7 @@ def secret_spans(docs: DataFrame, scope: int = 400, id_col: str = "doc_id", text
     Kinds are those of ``KINDS``; those not in ``STRONG`` appear only with the
     parts that they need at most ``scope`` characters away. NULL and empty texts
     have no spans. Rows with the same id are taken as one document; equal spans
-    then count once for each row. Other columns are ignored.
+    then count once for each row. A row without an id has no linked parts. Other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
