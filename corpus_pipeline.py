@@ -34,8 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    """One document of each group of equal texts.
+
+    Rows are told apart by id and text: an id with two texts loses neither unless another
+    row has it, and of rows that repeat both, one stays.
+    """
+    row = lambda digest: F.concat_ws(":", digest, F.col("doc_id").cast("string")).alias("_row")
+    groups = exact_duplicates(docs).select(row(F.col("text_sha256")), "kept").groupBy("_row").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    listed = stored(groups.where("not kept or n > 1"))
+    keyed = docs.select("*", row(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    single = keyed.join(bounded_broadcast(listed.select("_row")), "_row", "left_anti")
+    repeated = keyed.join(bounded_broadcast(listed.where("kept").select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
