@@ -3,11 +3,14 @@
 A document is the set of its five-word shingles, each weighted by how often it has
 it and, mildly, by how rare it is in the corpus. Consistent weighted sampling draws
 shingles so that two documents draw the same one with a chance equal to their
-weighted Jaccard similarity. Bands of draws bring similar documents together; in
-each band's bucket the members are first compared with a few representatives, those
-that also share the most buckets elsewhere. That links most groups. Members of a
-bucket that are still in different groups are then compared with each other, in
-blocks of bounded size. What is reported has been verified on the whole shingle sets.
+weighted Jaccard similarity. Bands of draws bring similar documents together.
+
+Equal texts are taken as one. Each text is first compared with one representative:
+of those that stand for its buckets, the one whose draws agree most with its own.
+That links most groups. Members of a bucket that are still in different groups are
+then compared with each other in blocks of bounded size, first by their draws alone;
+only texts that may have a partner there are sent as whole shingle sets. What is
+reported has been verified on the whole sets.
 
 The rarity weight stays between 1 and 1 + ``RARITY``: the copies of a text raise the
 counts of its own shingles, and a steeper weight would part large groups of copies.
@@ -34,8 +37,8 @@ SHINGLE, BANDS, ROWS = 5, 10, 3
 RARITY = 0.25
 #: Shingles are counted in this many cells; only those far more frequent than a cell's mean stand out.
 _CELL_BITS = 16
-#: Of how many groups of a bucket the foremost member represents it.
-_SEATS = 3
+#: Of how many groups of a bucket the foremost member represents it, and how many texts are compared with one copy of it.
+_SEATS, _STAR = 3, 500
 #: Bytes of shingles in a block of a bucket's texts; a text counts as ``_LEAST`` more, which bounds their number.
 _BLOCK, _LEAST = 2_000_000, 4_000
 
@@ -144,8 +147,33 @@ def _near_pairs(sets: list[bytes], weights: np.ndarray, similarity: float) -> tu
     return a, b
 
 
+def least_agreeing(similarity: float) -> int:
+    """How many draws two texts must share to be compared: four standard deviations less than texts so similar do on average."""
+    n = BANDS * ROWS
+    return max(1, int(n * similarity - 4 * (n * similarity * (1 - similarity)) ** 0.5))
+
+
+def _may_have_partner(draws: np.ndarray, groups: np.ndarray, blocks: np.ndarray, band: int, least: int) -> np.ndarray:
+    """Which texts share ``least`` draws with one of another group.
+
+    A pair counts only in the first band that its texts share, and texts of one block
+    only where no other block is present, so that each pair is looked at once.
+    """
+    open_pairs = groups[:, None] != groups
+    if len(np.unique(blocks)) > 1:
+        open_pairs &= blocks[:, None] != blocks
+    shared = np.zeros(open_pairs.shape, np.uint8)
+    for i in range(BANDS):
+        same = [draws[:, j, None] == draws[:, j] for j in range(i * ROWS, (i + 1) * ROWS)]
+        if i < band:
+            open_pairs &= ~np.logical_and.reduce(same)
+        for equal in same:
+            shared += equal
+    return (open_pairs & (shared >= least)).any(1)
+
+
 def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, ``digest`` (of all shingles), ``keys`` (one a band), ``shingles`` and their ``size`` in bytes, of each text with words."""
+    """Of each text with words: ``doc_id``, ``digest`` (of all shingles), ``keys`` (one a band), ``draws`` (16 bits of each), ``shingles`` and their ``size`` in bytes."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,45 +191,50 @@ def signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
                 ends = np.append(starts[1:], len(text))
                 sets = [np.repeat(shingles[a:b], times[a:b]).tobytes() for a, b in zip(starts, ends)]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel()))
-                yield pa.record_batch([part.column("doc_id").take(pa.array(present)), pa.array(digest), lists, pa.array(sets, pa.binary()), pa.array([len(x) for x in sets], pa.int64())], names=["doc_id", "digest", "keys", "shingles", "size"])
+                yield pa.record_batch([part.column("doc_id").take(pa.array(present)), pa.array(digest), lists, pa.array([x.tobytes() for x in drawn.astype(np.uint16)], pa.binary()), pa.array(sets, pa.binary()), pa.array([len(x) for x in sets], pa.int64())], names=["doc_id", "digest", "keys", "draws", "shingles", "size"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc_id {id_type}, digest long, keys array<long>, shingles binary, size long")
-
+    return texts.mapInArrow(sign, f"doc_id {id_type}, digest long, keys array<long>, draws binary, shingles binary, size long")
 
-def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three tables about documents that share buckets.
 
-    Links (``a``, ``b``) of equal texts; pairs of a document ``a`` and a representative
-    ``b`` of one of its buckets; and the distinct texts (``key``, ``digest``, ``doc_id``)
-    of each bucket but for its representatives.
-    """
-    keys = signed.select("doc_id", "digest", F.explode("keys").alias("key"))
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """``texts`` that share a bucket, one row for each bucket (``key``, and its ``band``), with their ``company``: how many texts their buckets have in all."""
+    keys = texts.select("digest", F.posexplode("keys").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    sharing = stored(
-        spread_join(keys, shared, ["key"], "doc_id").groupBy("doc_id", "digest").agg(F.sum("n").alias("company"), F.collect_list("key").alias("keys"))
-    )
-    firsts = sharing.groupBy("digest").agg(F.min("doc_id").alias("b"))
-    equal = spread_join(sharing.select("digest", F.col("doc_id").alias("a")), firsts, ["digest"], "a").where("a != b").select("a", "b")
-    members = sharing.select("doc_id", "digest", "company", F.explode("keys").alias("key"))
-    seat = F.pmod(F.xxhash64("digest", F.col("key") % 2), F.lit(_SEATS))
-    foremost = members.groupBy("key", seat.alias("seat")).agg(F.max(F.struct("company", "digest", "doc_id")).alias("b"))
+    sharing = spread_join(keys, shared, ["key"], "digest").groupBy("digest").agg(F.sum("n").alias("company"), F.collect_list(F.struct("band", "key")).alias("buckets"))
+    return stored(texts.drop("keys").join(sharing, "digest")).select("*", F.explode("buckets").alias("bucket")).select("doc_id", "digest", "draws", "size", "company", "bucket.*")
+
+
+def _nearest_representatives(members: DataFrame, least: int) -> DataFrame:
+    """For each text ``a`` the representative ``b`` of its buckets with which it shares the most draws, if at least ``least``; both as ``doc_id`` and ``digest``."""
+    foremost = members.groupBy("key", F.pmod(F.xxhash64("digest", F.col("key") % 2), F.lit(_SEATS))).agg(F.max(F.struct("company", "digest", "doc_id", "draws")).alias("b"))
     seats = foremost.groupBy("key").agg(F.collect_list("b").alias("b"))
-    seated = spread_join(members, seats, ["key"], "doc_id")
-    pairs = seated.select(F.col("doc_id").alias("a"), "digest", F.explode("b").alias("b")).where("a != b.doc_id and digest != b.digest")
-    others = seated.where(~F.array_contains("b.digest", F.col("digest"))).groupBy("key", "digest").agg(F.min("doc_id").alias("doc_id"))
-    return equal, pairs.select("a", F.col("b.doc_id").alias("b")).distinct(), others
+    met = spread_join(members.select("key", "doc_id", "digest", "draws", "company"), seats, ["key"], "digest").select("doc_id", "digest", "draws", "company", F.explode("b").alias("b"))
+    # Of two representatives only the one with less company looks to the other.
+    met = met.where(F.struct("b.company", "b.digest") > F.struct("company", "digest"))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BANDS * ROWS) for c in ("draws", "b_draws"))
+            shared = (x == y).sum(1)
+            yield batch.select(["doc_id", "digest", "b_id", "b_digest"]).append_column("shared", pa.array(shared)).filter(pa.array(shared >= least))
+
+    id_type = members.schema["doc_id"].dataType.simpleString()
+    pairs = met.select("doc_id", "digest", "draws", F.col("b.doc_id").alias("b_id"), F.col("b.digest").alias("b_digest"), F.col("b.draws").alias("b_draws"))
+    counted = pairs.mapInArrow(count, f"doc_id {id_type}, digest long, b_id {id_type}, b_digest long, shared long")
+    best = F.max(F.struct("shared", F.col("b_digest").alias("digest"), F.col("b_id").alias("doc_id"))).alias("b")
+    return counted.groupBy("doc_id", "digest").agg(best).select(F.struct("doc_id", "digest").alias("a"), F.struct("b.doc_id", "b.digest").alias("b"))
 
-def _blocks(others: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Texts (``doc_id``, ``digest``) to compare in each ``cell``: two blocks of a bucket, or a whole small one.
+
+def _blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts to compare in each ``cell``: a block of a bucket, two of them, or a whole small bucket.
 
     Any two texts of a bucket that are in different groups meet in a cell. Those of
     its largest group don't meet each other for their own sake, so a few texts beside
     a large group take few cells.
     """
-    grouped = others.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-    parts = stored(grouped.join(sizes, ["doc_id", "digest"]).select("key", "doc_id", "digest", "group", "size"))
+    grouped = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("group", F.xxhash64(F.coalesce("component", "doc_id")))
+    parts = stored(grouped.select("key", "band", "doc_id", "digest", "draws", "group", (F.col("size") + _LEAST).alias("size")))
     by_group = parts.groupBy("key", "group").agg(F.sum("size").alias("size"))
     buckets = by_group.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("all"), F.max(F.struct("size", "group")).alias("main")).where("n > 1")
     count = lambda size: F.ceil(size / _BLOCK)
@@ -214,13 +247,11 @@ def _blocks(others: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame
     )
     hashed, in_main = F.xxhash64("digest"), (F.col("group") == F.col("main")) & (F.col("n_main") > 0)
     block = F.when(in_main, F.col("n_open") + F.pmod(hashed, F.greatest("n_main", F.lit(1)))).otherwise(F.pmod(hashed, "n_open"))
-    n = F.col("n_open") + F.col("n_main")
-    meets = lambda other: ((other != F.col("block")) | (n == 1)) & (F.least(other, "block") < F.col("n_open"))
+    others = F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("n_open")).otherwise(F.col("n_open") + F.col("n_main")) - 1)
     return (
         spread_join(parts, buckets, ["key"], "digest")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0).cast("long"), n - 1), meets)))
-        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "doc_id", "digest")
+        .select("*", block.alias("block"), F.explode(others).alias("other"))
+        .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "band", "block", "group", "doc_id", "digest", "draws")
     )
 
 
@@ -228,33 +259,53 @@ def near_duplicate_links(docs: DataFrame, similarity: float = 0.8, id_col: str =
     """Links (``a``, ``b``) that connect the documents of each group.
 
     They connect what all pairs of documents would that share a bucket and have at
-    least that weighted Jaccard similarity.
+    least that weighted Jaccard similarity; a pair at the very threshold is missed
+    about once in 50,000 times because its draws agree too seldom.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     weights = shingle_weights(texts)
     signed = stored(signatures(texts, weights))
-    equal, pairs, others = _candidates(signed)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    least = least_agreeing(similarity)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare_with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
         for batch in batches:
-            near = [_similarity(x, y, shared.value) >= similarity for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            near = []
+            for is_first, shingles in zip(batch.column("is_first").to_pylist(), batch.column("shingles").to_pylist()):
+                if is_first:
+                    first = shingles
+                near.append(not is_first and _similarity(first, shingles, shared.value) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
+    def choose(cell: pa.Table) -> pa.Table:
+        draws = np.frombuffer(b"".join(cell.column("draws").to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
+        groups, blocks = (cell.column(c).to_numpy() for c in ("group", "block"))
+        return cell.select(["cell", "doc_id", "digest"]).filter(pa.array(_may_have_partner(draws, groups, blocks, cell.column("band")[0].as_py(), least)))
+
     def compare(cell: pa.Table) -> pa.Table:
         a, b = _near_pairs(cell.column("shingles").to_pylist(), shared.value, similarity)
         ids = cell.column("doc_id")
         return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
 
-    sets = signed.select("doc_id", "shingles")
-    with_b = spread_join(stored(pairs), sets.toDF("b", "y"), ["b"], "a")
-    verified = with_b.join(sets.toDF("a", "x"), "a").select("a", "b", "x", "y").mapInArrow(verify, f"a {id_type}, b {id_type}")
-    groups = stored(components(equal.union(verified)))
-    sizes = signed.select("doc_id", "digest", (F.col("size") + _LEAST).alias("size"))
-    cells = _blocks(others, groups, sizes).join(signed.select("doc_id", "digest", "shingles"), ["doc_id", "digest"])
-    more = cells.select("cell", "doc_id", "shingles").groupBy("cell").applyInArrow(compare, f"a {id_type}, b {id_type}")
-    return groups.toDF("a", "b").union(more)
+    distinct = stored(signed.groupBy("digest").agg(F.min(F.struct("doc_id", "keys", "draws", "size")).alias("text")).select("digest", "text.*"))
+    equal = spread_join(signed.select("digest", F.col("doc_id").alias("a")), distinct.select("digest", F.col("doc_id").alias("b")), ["digest"], "a").where("a != b").select("a", "b")
+    members = _bucket_members(distinct)
+    sets = signed.select("doc_id", "digest", "shingles")
+
+    nearest = stored(_nearest_representatives(members, least))
+    stars = spread_join(nearest, nearest.groupBy("b").agg(F.count("*").alias("n")), ["b"], "a")
+    stars = stars.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / _STAR)))
+    # Written first: Spark then knows its size before it decides whether all shingle sets must be shuffled.
+    rows = stored(stars.select("b", "part", F.lit(False).alias("is_first"), "a.*").union(stars.select("b", "part", F.lit(True), "b.*").distinct()))
+    with_sets = rows.join(sets, ["doc_id", "digest"]).select(F.col("doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("b.digest").alias("star"), "part", "is_first", "shingles")
+    in_order = with_sets.repartition("b", "star", "part").sortWithinPartitions("b", "star", "part", F.desc("is_first"))
+    groups = stored(components(in_order.mapInArrow(compare_with_first, f"a {id_type}, b {id_type}")))
+
+    chosen = stored(_blocks(members, groups).groupBy("cell").applyInArrow(choose, f"cell long, doc_id {id_type}, digest long"))
+    more = chosen.join(sets, ["doc_id", "digest"]).select("cell", "doc_id", "shingles").groupBy("cell").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return equal.union(groups.toDF("a", "b")).union(more)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -31,16 +31,19 @@ class _Cache(dict):
 
 
 _powers = _Cache()
+#: Longest table that a process keeps; one for a longer text is made anew.
+_KEPT = 1 << 21
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** n, modulo 2 ** 64; grown by doubling and kept."""
+    """base ** 0 .. base ** n, modulo 2 ** 64; grown by doubling."""
     table = _powers.get(base)
     if table is None or len(table) <= n:
         table = np.ones(1, np.uint64)
         while len(table) <= n:
             table = np.concatenate([table, table * np.uint64(pow(base, len(table), 2**64))])
-        _powers[base] = table
+        if len(table) <= _KEPT:
+            _powers[base] = table
     return table
 
 
