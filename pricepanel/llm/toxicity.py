@@ -23,7 +23,7 @@ from pricepanel.llm.words import Words, portions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words in a window, and from one window's start to the next.
-WINDOW, STRIDE = 48, 36
+WINDOW, STRIDE = 48, 12
 _GRAM_BITS = 16
 
 
@@ -116,16 +116,17 @@ class ToxicityModel:
         self.network.p["shift"] -= np.float32((edges[middle] + edges[middle + 1]) / 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000, steps: int = 600) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000, steps: int = 600, most_chars: int = 50_000) -> ToxicityModel:
     """Fit a model on at most ``per_class`` toxic and as many other documents.
 
-    ``labels`` has ``doc_id`` and ``toxic``. The sample goes by a hash of the id, so
+    Texts longer than ``most_chars`` are not learned from, which bounds what the
+    driver holds; they are scored like any other. ``labels`` has ``doc_id`` and ``toxic``. The sample goes by a hash of the id, so
     it is the same in every run. Rows without an id, text or label are left out.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(per_class) for y in (0, 1)]
-    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
+    sample = docs.select("doc_id", "text").where(F.length("text") <= most_chars).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
     sample.sort(key=lambda r: (r.doc_id, r.text))
     texts, truth = [r.text for r in sample], np.array([r.toxic for r in sample], np.int64)
     words = Words(pa.array(texts, pa.large_string()))
