@@ -83,9 +83,8 @@ class Words:
         raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         self.data = raw[bounds[0] : bounds[-1]]
         self.bounds = bounds - bounds[0]
-        values = codes[self.data]
-        inside = values != 0
-        n = len(values)
+        inside = (codes != 0)[self.data]
+        n = len(inside)
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = self.bounds[:-1][self.bounds[:-1] < n]
@@ -97,10 +96,16 @@ class Words:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(last) + 1
         self.first = np.searchsorted(self.starts, self.bounds)
-        values *= _power_table(_BASE, n)[:n]
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values, out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * _power_table(_BASE_INVERSE, n)[self.starts])
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        # Some texts at a time: this takes many times the memory of their bytes.
+        cuts = np.unique(np.append(np.searchsorted(self.bounds, np.arange(0, n, 1 << 20)), len(self.bounds) - 1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            begin, size = self.bounds[a], self.bounds[b] - self.bounds[a]
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(codes[self.data[begin : begin + size]] * _power_table(_BASE, size)[:size], out=sums[1:])
+            own = slice(self.first[a], self.first[b])
+            starts, ends = self.starts[own] - begin, self.ends[own] - begin
+            self.hashes[own] = mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, size)[starts])
 
     def __len__(self) -> int:
         return len(self.starts)
