@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.components import components
 from pricepanel.llm.tables import spread_join, stored
 from pricepanel.llm.words import Words, mix, portions
+from pricepanel.operators.reshape import bounded_broadcast
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -297,13 +298,13 @@ def near_duplicate_links(docs: DataFrame, similarity: float = 0.8, id_col: str =
     nearest = stored(_nearest_representatives(members, least))
     stars = spread_join(nearest, nearest.groupBy("b").agg(F.count("*").alias("n")), ["b"], "a")
     stars = stars.withColumn("part", F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / _STAR)))
-    # Written first: Spark then knows its size before it decides whether all shingle sets must be shuffled.
-    rows = stored(stars.select("b", "part", F.lit(False).alias("is_first"), "a.*").union(stars.select("b", "part", F.lit(True), "b.*").distinct()))
+    # A short list of texts goes to all tasks, so that the shingle sets of all others stay where they are.
+    rows = bounded_broadcast(stored(stars.select("b", "part", F.lit(False).alias("is_first"), "a.*").union(stars.select("b", "part", F.lit(True), "b.*").distinct())))
     with_sets = rows.join(sets, ["doc_id", "digest"]).select(F.col("doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("b.digest").alias("star"), "part", "is_first", "shingles")
     in_order = with_sets.repartition("b", "star", "part").sortWithinPartitions("b", "star", "part", F.desc("is_first"))
     groups = stored(components(in_order.mapInArrow(compare_with_first, f"a {id_type}, b {id_type}")))
 
-    chosen = stored(_blocks(members, groups).groupBy("cell").applyInArrow(choose, f"cell long, doc_id {id_type}, digest long"))
+    chosen = bounded_broadcast(stored(_blocks(members, groups).groupBy("cell").applyInArrow(choose, f"cell long, doc_id {id_type}, digest long")))
     more = chosen.join(sets, ["doc_id", "digest"]).select("cell", "doc_id", "shingles").groupBy("cell").applyInArrow(compare, f"a {id_type}, b {id_type}")
     return equal.union(groups.toDF("a", "b")).union(more)
 
