@@ -24,6 +24,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(small) if n <= max_rows else small
 
 
+def dealt_out(df: DataFrame, key: Sequence[str], total: int, per_task: int) -> DataFrame:
+    """``df`` dealt out by ``key`` into partitions of at most about ``per_task`` rows, if it has ``total``.
+
+    What a task holds then stays the same however large the table is. Groupings and
+    windows whose keys include ``key`` need no further exchange.
+    """
+    return df.repartition(max(total // per_task + 1, df.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def literal_map(mapping: dict[str, str]) -> Column:
     """A literal ``map<string,string>`` column, folded to a constant by Catalyst."""
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])

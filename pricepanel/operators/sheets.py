@@ -1,26 +1,35 @@
 """Table extraction from the cell table ``(file, sheet, row, col, value)``.
 
-DataFrames have no row order, so positions are explicit. The cells are read and
-shuffled once, by ``(file, sheet)``. Each cell then sees its sheet's labels and
-block starts, a few dozen at most, and from its row follows the block it is in.
-All later windows and the pivot into rows stay within a sheet, whose size Excel
-bounds, so they need no further exchange.
+DataFrames have no row order, so positions are explicit. The cells are read,
+shuffled and sorted once, by ``(file, sheet)``, into partitions of a bounded number
+of cells. Each sheet, whose size Excel bounds, then becomes table rows at once: its
+labels and block starts tell which block a cell is in, and the block's headers what
+it means.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.config import MODERN_HEADERS, NA_TOKEN, PRODUCTS, legacy_header_map
 from pricepanel.functions import parse_cell_date, parse_flag, parse_int_strict
 from pricepanel.functions.amounts import CELL_DATETIME
-from pricepanel.operators.reshape import literal_map
+from pricepanel.operators.reshape import dealt_out, literal_map
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHEET = ["file", "sheet"]
 RAW_MODERN_COLUMNS = ["date", "exchange_rate", *PRODUCTS]
+EXTRACTED = ["file", "country_code", *RAW_MODERN_COLUMNS]
+# Cells that a task sorts at a time: some 50 full sheets.
+CELLS_PER_TASK = 500_000
 LABEL_PATTERN = r"^[A-Z]{2}"
 
 
@@ -101,52 +110,65 @@ def _pivot_rows(data: DataFrame, keys: list[str], names: list[str]) -> DataFrame
     return data.groupBy(*keys).agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names])
 
 
-def placed_cells(cells: DataFrame, layout: StackedLayout) -> DataFrame:
-    """Cells of consistent stacked sheets with their block: its number ``n``, ``label``, first row ``start`` and last row ``end``.
+def block_rows(sheet: pa.Table, labels: list[str], starts: list[int], ends: list[int], header_offset: int) -> pa.Table:
+    """One row of text for each sheet row within a block.
 
-    The n-th label belongs to the n-th block. A block ends ``gap`` rows before the next
-    start, the last one at the sheet's last dated row.
+    Block i is named ``labels[i]`` and has the rows ``starts[i]`` to ``ends[i]``. Its headers stand
+    ``header_offset`` rows above its start. Cells without a known header only keep the row; of
+    several cells with the same header, the greatest text counts.
     """
-    sheet, row, dated = Window.partitionBy(*SHEET), F.col("row"), F.when(_dated(layout), F.col("row"))
-    anchored = cells.where(F.col("sheet") == layout.sheet).withColumn("_anchor", F.min_by("value", dated).over(sheet))
-    seen = anchored.withColumns(
-        {
-            "_starts": F.sort_array(F.collect_list(F.when(F.col("value") == F.col("_anchor"), dated)).over(sheet)),
-            "_labels": F.sort_array(F.collect_list(F.when(_label(layout), F.struct("row", "value"))).over(sheet)),
-            "_last": F.max(dated).over(sheet),
-        }
-    ).where(F.size("_starts") == F.size("_labels"))
-    n = F.size(F.filter("_starts", lambda s: s <= row + layout.header_offset))
-    placed = seen.withColumn("n", n).where("n > 0")
-    return placed.select(
-        *SHEET,
-        "row",
-        "col",
-        "value",
-        "n",
-        F.get("_labels", F.col("n") - 1)["value"].alias("label"),
-        F.get("_starts", F.col("n") - 1).alias("start"),
-        F.coalesce(F.get("_starts", F.col("n")) - layout.gap, F.col("_last")).alias("end"),
-    )
+    row, col = sheet["row"].to_numpy(), sheet["col"].to_numpy()
+    block = np.searchsorted(np.array(starts, np.int64) - header_offset, row, "right") - 1
+    first, last = np.array([*starts, 0])[block], np.array([*ends, -1])[block]
+    headers = np.flatnonzero((block >= 0) & (row == first - header_offset))
+    columns = {
+        (b, c): RAW_MODERN_COLUMNS.index(name)
+        for b, c, name in zip(block[headers].tolist(), col[headers].tolist(), sheet["header"].take(pa.array(headers)).to_pylist())
+        if name
+    }
+    data = np.flatnonzero((block >= 0) & (row >= first) & (row <= last))
+    rows: dict[tuple[int, int], list[str | None]] = {}
+    for b, r, c, value in zip(block[data].tolist(), row[data].tolist(), col[data].tolist(), sheet["value"].take(pa.array(data)).to_pylist()):
+        texts = rows.setdefault((b, r), [None] * len(RAW_MODERN_COLUMNS))
+        at = columns.get((b, c))
+        if at is not None and (texts[at] is None or value > texts[at]):
+            texts[at] = value
+    file = sheet["file"][0].as_py() if sheet.num_rows else None
+    found = [[file] * len(rows), [labels[b] for b, _ in rows], *(zip(*rows.values()) if rows else [[]] * len(RAW_MODERN_COLUMNS))]
+    return pa.table([pa.array(texts, pa.string()) for texts in found], names=EXTRACTED)
+
+
+def split_stacked(cells: DataFrame, layout: StackedLayout, table_rows: int) -> DataFrame:
+    """Rows of every block of consistent stacked sheets: ``(file, country_code, date, rate, products)``.
+
+    The n-th label belongs to the n-th block. A block starts wherever the sheet's first
+    date recurs. It ends ``gap`` rows before the next start, the last one at the sheet's
+    last dated row.
+    """
+    gap, header_offset = layout.gap, layout.header_offset
 
+    def split(sheet: pa.Table) -> pa.Table:
+        label, date = (sorted(zip(found["row"].to_pylist(), found["value"].to_pylist())) for found in (sheet.filter(sheet["is_label"]), sheet.filter(sheet["is_date"])))
+        starts = [row for row, value in date if value == date[0][1]]
+        if not starts or len(starts) != len(label):
+            return block_rows(sheet.slice(0, 0), [], [], [], header_offset)
+        return block_rows(sheet, [value for _, value in label], starts, [*(row - gap for row in starts[1:]), date[-1][0]], header_offset)
 
-def split_stacked(cells: DataFrame, layout: StackedLayout) -> DataFrame:
-    """Rows of every block of consistent stacked sheets: ``(file, country_code, date, rate, products)``."""
-    header = F.when(F.col("row") == F.col("start") - layout.header_offset, _mapped_header(F.col("value")))
-    named = placed_cells(cells, layout).withColumn("name", F.max(header).over(Window.partitionBy(*SHEET, "n", "col")))
-    data = named.where(F.col("row").between(F.col("start"), F.col("end")))
-    return _pivot_rows(data, SHEET + ["n", "label", "row"], RAW_MODERN_COLUMNS).withColumnRenamed("label", "country_code").drop("n")
+    dealt = dealt_out(cells.where(F.col("sheet") == layout.sheet), SHEET, table_rows, CELLS_PER_TASK)
+    marked = dealt.withColumns({"header": _mapped_header(F.col("value")), "is_label": _label(layout), "is_date": _dated(layout)})
+    return marked.groupBy(*SHEET).applyInArrow(split, ", ".join(f"{c} string" for c in EXTRACTED))
 
 
-def split_single(cells: DataFrame, layout: SingleLayout, stacked_sheet: str) -> DataFrame:
+def split_single(cells: DataFrame, layout: SingleLayout, stacked_sheet: str, table_rows: int) -> DataFrame:
     """Rows of single-country sheets named ``<prefix><code>``."""
-    c = cells.where(F.col("sheet").startswith(layout.prefix) & (F.col("sheet") != stacked_sheet))
-    code = F.substring(F.col("sheet"), len(layout.prefix) + 1, 1_000)
-    header = F.when(F.col("row") == layout.header_row, _mapped_header(F.col("value")))
-    # Dealt by sheet first, the window by column and the pivot by row need no exchange of their own.
-    named = c.repartition(*SHEET).withColumn("name", F.max(header).over(Window.partitionBy(*SHEET, "col")))
-    data = named.where(F.col("row").between(layout.first_row, layout.first_row + layout.max_rows - 1))
-    return _pivot_rows(data.withColumn("country_code", code), SHEET + ["country_code", "row"], RAW_MODERN_COLUMNS)
+    prefix, start, end, header_offset = layout.prefix, layout.first_row, layout.first_row + layout.max_rows - 1, layout.first_row - layout.header_row
+
+    def split(sheet: pa.Table) -> pa.Table:
+        return block_rows(sheet, [sheet["sheet"][0].as_py()[len(prefix) :]], [start], [end], header_offset)
+
+    single = cells.where(F.col("sheet").startswith(prefix) & (F.col("sheet") != stacked_sheet))
+    marked = dealt_out(single, SHEET, table_rows, CELLS_PER_TASK).withColumn("header", _mapped_header(F.col("value")))
+    return marked.groupBy(*SHEET).applyInArrow(split, ", ".join(f"{c} string" for c in EXTRACTED))
 
 
 def extract_modern(cells: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
@@ -158,7 +180,8 @@ def extract_modern(cells: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
     stacked, single = LAYOUTS[side]
     hist = history_cells(cells)
     audit = layout_audit(hist, stacked)
-    parts = split_stacked(hist, stacked).unionByName(split_single(hist, single, stacked.sheet))
+    n = cells.count()  # needs no more than the files' footers
+    parts = split_stacked(hist, stacked, n).unionByName(split_single(hist, single, stacked.sheet, n))
     out = parts.select(
         "file",
         parse_cell_date(F.col("date")).alias("date"),

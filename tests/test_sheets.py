@@ -138,6 +138,17 @@ def test_cells_are_read_once_for_each_kind_of_sheet(spark, side):
     assert plans[0].count("Exchange hashpartitioning") == 2
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("side", ["net", "gross"])
+def test_cells_are_sorted_once(spark, side):
+    cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{data_dir()}/odd/bulletin_cells.parquet")
+    plan = _plan(sheets.extract_modern(cells, side)[0])
+    assert (plan.count("Sort ["), plan.count("Window"), plan.count("Aggregate")) == (2, 0, 0)
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
