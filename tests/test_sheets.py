@@ -149,6 +149,17 @@ def test_cells_are_sorted_once(spark, side):
     assert (plan.count("Sort ["), plan.count("Window"), plan.count("Aggregate")) == (2, 0, 0)
 
 
+def _parts(spark, monkeypatch, side) -> list[int]:
+    monkeypatch.setattr(sheets, "CELLS_PER_TASK", 1_000)
+    cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.01')}/bulletin_cells.parquet")
+    assert cells.count() == 213_675
+    return [int(n) for n in re.findall(r"hashpartitioning\(file#\d+, sheet#\d+, (\d+)\)", _plan(sheets.extract_modern(cells, side)[0]))]
+
+
+def test_more_cells_without_taxes_make_more_parts_not_larger_ones(spark, monkeypatch):
+    assert _parts(spark, monkeypatch, "net") == [214, 214]
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
