@@ -160,6 +160,10 @@ def test_more_cells_without_taxes_make_more_parts_not_larger_ones(spark, monkeyp
     assert _parts(spark, monkeypatch, "net") == [214, 214]
 
 
+def test_more_cells_with_taxes_make_more_parts_not_larger_ones(spark, monkeypatch):
+    assert _parts(spark, monkeypatch, "gross") == [214, 214]
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
