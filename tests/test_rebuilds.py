@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 from compare import assert_same_rows, duck
-from conftest import data_dir
+from conftest import data_dir, sf_dir
 from pyspark.sql import functions as F
 
 from pricepanel.operators.quality import nonnegative, not_null
@@ -156,3 +156,13 @@ def test_old_files_that_land_late_are_streamed(spark, tmp_path):
     assert run() == 3
     arrive("old", 10)
     assert run() == 6
+
+
+def test_rebuild_from_workbooks_is_the_same_in_smaller_parts(spark, monkeypatch):
+    from pricepanel.operators import sheets
+
+    root = sf_dir("sf0.001")
+    rows = [sorted(map(str, rebuilds.rebuild_from_workbooks(spark, root).collect()))]
+    monkeypatch.setattr(sheets, "CELLS_PER_TASK", 500)
+    rows.append(sorted(map(str, rebuilds.rebuild_from_workbooks(spark, root).collect())))
+    assert rows[0] and rows[0] == rows[1]
