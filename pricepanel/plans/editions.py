@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.config import MODERN_COLUMNS, PRODUCTS
 from pricepanel.functions import utc_date, utc_timestamp
+from pricepanel.operators import panel
 from pricepanel.operators.editions import current_rows, keyed_rows
-from pricepanel.operators.reshape import bounded_broadcast, stack_by_name
+from pricepanel.operators.reshape import bounded_broadcast, dealt_out, stack_by_name
 from pricepanel.plans.panel import Panel
 from pricepanel.plans.reference_sql import COMBINED_MODERN_SQL, current_rows_sql, staged_modern_sql
 from pricepanel.sources import sinks
@@ -25,6 +26,8 @@ SIDES = ("gross", "net")
 KEY = ["date", "country_code"]
 CONTENT = ["exchange_rate", *PRODUCTS]
 PARTITION = "year"
+# Landed rows whose editions a task compares at a time.
+ROWS_PER_TASK = 50_000
 # Current tables hold about one row per week and country, so they grow with the
 # calendar, not with the landed volume; year partitions stay small.
 
@@ -243,29 +246,38 @@ def _changes_sql(table: str, side: str) -> str:
 CHANGES_SINCE_SQL = _changes_sql("modern_gross", "gross") + " UNION ALL " + _changes_sql("modern_net", "net")
 
 
-def _melt_amounts(staged: DataFrame, side: str) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(p).alias("product"), F.col(p).alias("value")) for p in PRODUCTS])
-    return keyed_rows(staged).select(
-        F.lit(side).alias("side"), *KEY, "edition_id", "loaded_at", F.explode(cells).alias("_c")
-    ).select("side", *KEY, "_c.product", "edition_id", "loaded_at", "_c.value")
+def editions_by_key(p: Panel, side: str) -> DataFrame:
+    """Staged rows of one side that have a key, all editions of a key in one partition.
+
+    The landed texts are dealt out before they are parsed, since they are shorter than decimals.
+    """
+    landed = p.modern_raw(side)
+    return panel.stage_modern(dealt_out(keyed_rows(landed), KEY, landed.count(), ROWS_PER_TASK))
 
 
 def revision_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every change of a published amount between consecutive editions of a week and country."""
+    """Every change of a published amount between consecutive editions of a week and country.
+
+    Products stay side by side until a change is found. An edition whose rows disagree on a
+    product has no value for it, which is not the same as the value NULL.
+    """
     p = Panel(spark, root)
-    cells = stack_by_name(*[_melt_amounts(p.modern_staged(s), s) for s in SIDES])
-    key = ["side", *KEY, "product"]
-    per_edition = (
-        cells.groupBy(*key, "edition_id", "loaded_at")
-        .agg(F.count_distinct("value").alias("_values"), F.max(F.col("value").isNull().cast("int")).alias("_nulls"), F.max("value").alias("value"))
-        .where(F.col("_values") + F.col("_nulls") == 1)
-    )
-    w = Window.partitionBy(*key).orderBy("loaded_at", "edition_id")
-    return (
-        per_edition.withColumns({"old_value": F.lag("value").over(w), "_rank": F.row_number().over(w)})
-        .where((F.col("_rank") > 1) & ~F.col("old_value").eqNullSafe(F.col("value")))
-        .select(*key, "edition_id", "loaded_at", "old_value", F.col("value").alias("new_value"))
-    )
+    earlier = Window.partitionBy(*KEY).orderBy("loaded_at", "edition_id").rowsBetween(Window.unboundedPreceding, -1)
+    agreed = [F.when(F.min(c).eqNullSafe(F.max(c)) & F.count(c).isin(F.lit(0), F.count("*")), F.struct(F.max(c).alias("value"))).alias(c) for c in PRODUCTS]
+    out = []
+    for side in SIDES:
+        per_edition = editions_by_key(p, side).groupBy(*KEY, "edition_id", "loaded_at").agg(*agreed)
+        before = per_edition.withColumns({f"old_{c}": F.last(c, ignorenulls=True).over(earlier) for c in PRODUCTS})
+        changes = [
+            F.when(
+                F.col(c).isNotNull() & F.col(f"old_{c}").isNotNull() & ~F.col(f"old_{c}.value").eqNullSafe(F.col(f"{c}.value")),
+                F.struct(F.lit(c).alias("product"), F.col(f"old_{c}.value").alias("old_value"), F.col(f"{c}.value").alias("new_value")),
+            )
+            for c in PRODUCTS
+        ]
+        changed = before.select(*KEY, "edition_id", "loaded_at", F.explode(F.array_compact(F.array(*changes))).alias("_c"))
+        out.append(changed.select(F.lit(side).alias("side"), *KEY, "_c.product", "edition_id", "loaded_at", "_c.old_value", "_c.new_value"))
+    return stack_by_name(*out)
 
 
 def _revision_sql(table: str, side: str) -> str:

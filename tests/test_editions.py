@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -140,3 +141,30 @@ def test_lateness_does_not_depend_on_the_session_time_zone(spark):
         )
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _parts_by_key(spark, monkeypatch, query) -> tuple[int, int]:
+    """How many exchanges deal out landed rows by their key, and how many others there are, with parts of 100 rows."""
+    monkeypatch.setattr(editions, "ROWS_PER_TASK", 100)
+    plan = query(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    by_key = re.findall(r"hashpartitioning\(date#\d+, country_code#\d+, (\d+)\)", plan)
+    assert all(int(n) > 140 for n in by_key)
+    return len(by_key), plan.count("Exchange ") - len(by_key)
+
+
+def test_revision_history_moves_landed_rows_once(spark, monkeypatch):
+    assert _parts_by_key(spark, monkeypatch, editions.revision_history) == (2, 0)
+
+
+def test_revisions_skip_editions_that_disagree_and_count_null(spark, tmp_path):
+    import datetime as dt
+
+    from pricepanel.sources.tables import MODERN_PRICES_SCHEMA
+
+    # Made-up editions of one week: 10, then 11 and 12 at once, then NULL twice, then 10 in two spellings.
+    texts = [(1, "10"), (2, "11"), (2, "12"), (3, None), (4, None), (5, "10"), (5, "10.0")]
+    rows = [(n, dt.datetime(2020, 1, n), dt.date(2020, 1, 6), "1", "QU", text, None, None, None, None, None) for n, text in texts]
+    for side in editions.SIDES:
+        spark.createDataFrame(rows if side == "net" else [], MODERN_PRICES_SCHEMA).write.parquet(f"{tmp_path}/modern_{side}.parquet")
+    got = [(r.side, r.product, r.edition_id, r.old_value, r.new_value) for r in editions.revision_history(spark, str(tmp_path)).orderBy("edition_id").collect()]
+    assert got == [("net", "euro_super", 3, 10, None), ("net", "euro_super", 5, None, 10)]
