@@ -367,12 +367,10 @@ def price_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     out = []
     for side in SIDES:
-        rows = keyed_rows(p.modern_staged(side))
         tuples = F.array_sort(F.collect_set(F.struct(*CONTENT)))
-        ed = rows.groupBy(*KEY, "edition_id", "loaded_at").agg(tuples.alias("_content"))
-        ed = ed.withColumn("_sig", F.to_json("_content"))
+        ed = editions_by_key(p, side).groupBy(*KEY, "edition_id", "loaded_at").agg(tuples.alias("_content"))
         w = Window.partitionBy(*KEY).orderBy("loaded_at", "edition_id")
-        starts = ed.withColumn("_prev_sig", F.lag("_sig").over(w)).where(~F.col("_prev_sig").eqNullSafe(F.col("_sig")))
+        starts = ed.withColumn("_prev", F.lag("_content").over(w)).where(~F.col("_prev").eqNullSafe(F.col("_content"))).drop("_prev")
         versions = starts.withColumn("valid_to", F.lead("loaded_at").over(w))
         out.append(
             versions.select(

@@ -168,3 +168,7 @@ def test_revisions_skip_editions_that_disagree_and_count_null(spark, tmp_path):
         spark.createDataFrame(rows if side == "net" else [], MODERN_PRICES_SCHEMA).write.parquet(f"{tmp_path}/modern_{side}.parquet")
     got = [(r.side, r.product, r.edition_id, r.old_value, r.new_value) for r in editions.revision_history(spark, str(tmp_path)).orderBy("edition_id").collect()]
     assert got == [("net", "euro_super", 3, 10, None), ("net", "euro_super", 5, None, 10)]
+
+
+def test_price_versions_move_landed_rows_once(spark, monkeypatch):
+    assert _parts_by_key(spark, monkeypatch, editions.price_validity_intervals) == (2, 0)
