@@ -311,7 +311,7 @@ def revision_stats_by_edition(spark: SparkSession, root: str, late_days: int = 3
     p = Panel(spark, root)
     out = []
     for side in SIDES:
-        rows = keyed_rows(p.modern_staged(side))
+        rows = editions_by_key(p, side)
         late = F.datediff(utc_date("loaded_at"), F.col("date")) > late_days
         per_key = rows.groupBy(*KEY, "edition_id", "loaded_at").agg(
             F.count("*").alias("_rows"),
@@ -324,14 +324,21 @@ def revision_stats_by_edition(spark: SparkSession, root: str, late_days: int = 3
             "_revised",
             F.col("_prev").isNotNull() & F.exists("_tuples", lambda t: ~F.array_contains(F.col("_prev"), t)),
         )
-        key = F.struct(*KEY)
+        # A key is counted once for an edition, whatever its load times.
+        once = flagged.groupBy(*KEY, "edition_id").agg(
+            F.min("loaded_at").alias("loaded_at"),
+            F.sum("_rows").alias("_rows"),
+            F.max(F.col("_prev").isNull()).alias("_new"),
+            F.max("_revised").alias("_revised"),
+            F.sum("_late").alias("_late"),
+        )
         out.append(
-            flagged.groupBy("edition_id").agg(
+            once.groupBy("edition_id").agg(
                 F.min("loaded_at").alias("loaded_at"),
                 F.sum("_rows").alias("rows"),
-                F.count_distinct(key).alias("keys"),
-                F.count_distinct(F.when(F.col("_prev").isNull(), key)).alias("new_keys"),
-                F.count_distinct(F.when(F.col("_revised"), key)).alias("revised_keys"),
+                F.count("*").alias("keys"),
+                F.count_if("_new").alias("new_keys"),
+                F.count_if("_revised").alias("revised_keys"),
                 F.sum("_late").alias("late_rows"),
             ).select("edition_id", F.lit(side).alias("side"), "loaded_at", "rows", "keys", "new_keys", "revised_keys", "late_rows")
         )

@@ -172,3 +172,8 @@ def test_revisions_skip_editions_that_disagree_and_count_null(spark, tmp_path):
 
 def test_price_versions_move_landed_rows_once(spark, monkeypatch):
     assert _parts_by_key(spark, monkeypatch, editions.price_validity_intervals) == (2, 0)
+
+
+def test_revision_stats_move_landed_rows_once(spark, monkeypatch):
+    # The other two exchanges move sums by edition.
+    assert _parts_by_key(spark, monkeypatch, editions.revision_stats_by_edition) == (2, 2)
