@@ -15,12 +15,14 @@ from pricepanel.config import LEGACY_AMOUNT_COLUMNS, PRODUCTS
 from pricepanel.functions import decimal_comma_value, is_decimal_comma, parse_amount, parse_failed
 from pricepanel.operators import quality as qc
 from pricepanel.operators.panel import FACT_COLUMNS
-from pricepanel.operators.reshape import bounded_broadcast, stack_by_name
+from pricepanel.operators.reshape import bounded_broadcast, dealt_out, stack_by_name
 from pricepanel.plans.panel import Panel
 from pricepanel.sources.tables import TABLE_SCHEMAS
 from pricepanel.plans.reference_sql import parse_sql
 from pricepanel.plans.reference_sql import FACT_ROWS_SQL, STAGED_LEGACY_SQL, COMBINED_MODERN_SQL, HARMONIZED_LEGACY_SQL, staged_modern_sql
 
+# Rows that a task counts at a time in search of copies.
+ROWS_PER_TASK = 500_000
 LEGACY_TEXT_COLUMNS = ["exchange_rate"] + LEGACY_AMOUNT_COLUMNS
 MODERN_TEXT_COLUMNS = ["exchange_rate"] + list(PRODUCTS)
 RAW_TEXT_COLUMNS = {
@@ -154,18 +156,22 @@ UNKNOWN_COUNTRY_ROWS_SQL = " UNION ALL ".join(
 
 
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Total rows, distinct rows, surplus copies and the largest copy count of each raw table."""
+    """Total rows, distinct rows, surplus copies and the largest copy count of each raw table.
+
+    Equal rows come from the same sheet, edition or bulletin. Each table is dealt out by these,
+    so rows with much in common travel together and no task counts more than a bounded number.
+    """
     p = Panel(spark, root)
     frames = {
-        "legacy_prices": p.legacy_raw,
-        "modern_gross": p.modern_raw("gross"),
-        "modern_net": p.modern_raw("net"),
-        "bulletin_cells": p.cells,
-        "country_codes": p.lookup,
+        "legacy_prices": (p.legacy_raw, ["bulletin_number"]),
+        "modern_gross": (p.modern_raw("gross"), ["edition_id"]),
+        "modern_net": (p.modern_raw("net"), ["edition_id"]),
+        "bulletin_cells": (p.cells, ["file", "sheet"]),
+        "country_codes": (p.lookup, ["country_code"]),
     }
     parts = []
-    for name, df in frames.items():
-        copies = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    for name, (df, origin) in frames.items():
+        copies = dealt_out(df, origin, df.count(), ROWS_PER_TASK).groupBy(*df.columns).agg(F.count("*").alias("_n"))
         parts.append(
             copies.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),

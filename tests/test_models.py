@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from compare import assert_same_rows
 from conftest import data_dir, sf_dir
@@ -106,3 +108,10 @@ def test_failing_check_keeps_the_previous_fact_table(spark, small_root):
         models.prices_long(spark, small_root, [*complete, impossible])
     assert sinks.committed_versions(spark, target) == before
     assert sinks.read_published(spark, target).count() == rows > 0
+
+
+def test_copies_are_counted_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 1_000)
+    plan = quality.exact_duplicate_rows(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    parts = re.findall(r"hashpartitioning\((\w+)#\d+L?[^()]*, (\d+)\)", plan)
+    assert ("file", "214") in parts and len(parts) == 5
