@@ -16,7 +16,7 @@ from pricepanel.operators import editions, panel, sheets
 from pricepanel.operators.reshape import literal_map
 from pricepanel.plans.panel import Panel
 from pricepanel.sources import sinks
-from pricepanel.sources.tables import LEGACY_PRICES_SCHEMA
+from pricepanel.sources.tables import LEGACY_PRICES_SCHEMA, small_splits
 
 
 def cell_type_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -155,9 +155,10 @@ INGEST_LEGACY_EXTRACTIONS_SQL = _extraction_sql()
 def _ingest_modern(spark: SparkSession, root: str, side: str) -> DataFrame:
     rows, audit = sheets.extract_modern(Panel(spark, root).cells, side)
     base = sinks.workspace(spark, root, "raw")
-    sinks.publish_table(audit.where(~F.col("consistent")), f"{base}/quarantined_sheets_{side}")
     target = f"{base}/extracted_{side}"
-    sinks.publish_table(rows, target)
+    with small_splits(spark):
+        sinks.publish_table(audit.where(~F.col("consistent")), f"{base}/quarantined_sheets_{side}")
+        sinks.publish_table(rows, target)
     return sinks.read_published(spark, target)
 
 

@@ -21,6 +21,24 @@ def sf_dir(sf: str) -> str:
     return os.path.join(data_dir(), sf)
 
 
+def pieces_read(spark, monkeypatch, load) -> list[int]:
+    """In how many pieces the cells were read each time ``load`` wrote a table, with pieces of at most 100 kB."""
+    from pricepanel.sources import sinks, tables
+
+    root, write, found = sf_dir("sf0.01"), sinks.write_version, []
+
+    def counted(df, *more):
+        found.append(tables.read_cells(spark, root).rdd.getNumPartitions())
+        return write(df, *more)
+
+    monkeypatch.setattr(tables, "CELL_SPLIT", "100k")
+    monkeypatch.setattr(sinks, "write_version", counted)
+    before = spark.conf.get(tables.SPLIT_SETTING)
+    load(spark, root)
+    assert spark.conf.get(tables.SPLIT_SETTING) == before
+    return found
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="pricepanel-tests-", dir="/tmp")

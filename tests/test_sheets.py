@@ -7,11 +7,12 @@ from collections import Counter
 
 import pandas as pd
 import pytest
-from conftest import sf_dir, data_dir
+from conftest import data_dir, pieces_read, sf_dir
 from pyspark.sql import functions as F
 
 from pricepanel.config import MODERN_HEADERS, PRODUCTS, legacy_header_map
 from pricepanel.operators import sheets
+from pricepanel.plans import workbooks
 from pricepanel.sources.tables import CELLS_SCHEMA
 
 RATE = "Exchange\rRate\rTo €"
@@ -164,6 +165,10 @@ def test_more_cells_with_taxes_make_more_parts_not_larger_ones(spark, monkeypatc
     assert _parts(spark, monkeypatch, "gross") == [214, 214]
 
 
+def test_cells_without_taxes_are_read_in_small_pieces(spark, monkeypatch):
+    assert min(pieces_read(spark, monkeypatch, workbooks.ingest_modern_net_sheets)) > 5
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
