@@ -169,6 +169,10 @@ def test_cells_without_taxes_are_read_in_small_pieces(spark, monkeypatch):
     assert min(pieces_read(spark, monkeypatch, workbooks.ingest_modern_net_sheets)) > 5
 
 
+def test_cells_with_taxes_are_read_in_small_pieces(spark, monkeypatch):
+    assert min(pieces_read(spark, monkeypatch, workbooks.ingest_modern_gross_sheets)) > 5
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
