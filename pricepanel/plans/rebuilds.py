@@ -23,7 +23,7 @@ from pricepanel.plans.quality import fact_checks
 from pricepanel.plans.reference_sql import FACT_ROWS_SQL, current_rows_sql
 from pricepanel.plans.workbooks import as_editions, ingest_modern_gross_sheets, ingest_modern_net_sheets, load_legacy_extractions
 from pricepanel.sources import sinks
-from pricepanel.sources.tables import load_lookup
+from pricepanel.sources.tables import load_lookup, small_splits
 from pricepanel.streaming.jobs import FACT_TABLE_SCHEMA
 
 # ------------------------------------------------------------ from workbooks
@@ -37,11 +37,12 @@ def rebuild_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """
     p = Panel(spark, root)
     release = sinks.Release(spark, sinks.workspace(spark, root, "from_workbooks"))
-    loaded = {"legacy_prices": release.write("legacy_prices", load_legacy_extractions(p.cells))}
-    for side in SIDES:
-        rows, audit = sheets.extract_modern(p.cells, side)
-        release.write(f"quarantined_sheets_{side}", audit.where(~F.col("consistent")))
-        loaded[f"modern_{side}"] = release.write(f"modern_{side}", as_editions(rows))
+    with small_splits(spark):
+        loaded = {"legacy_prices": release.write("legacy_prices", load_legacy_extractions(p.cells))}
+        for side in SIDES:
+            rows, audit = sheets.extract_modern(p.cells, side)
+            release.write(f"quarantined_sheets_{side}", audit.where(~F.col("consistent")))
+            loaded[f"modern_{side}"] = release.write(f"modern_{side}", as_editions(rows))
     fact = release.write("prices_long", Panel(spark, root, loaded).fact)
     release.commit()
     return panel.order_latest_first(fact)

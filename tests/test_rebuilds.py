@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 from compare import assert_same_rows, duck
-from conftest import data_dir, sf_dir
+from conftest import data_dir, pieces_read, sf_dir
 from pyspark.sql import functions as F
 
 from pricepanel.operators.quality import nonnegative, not_null
@@ -166,3 +166,8 @@ def test_rebuild_from_workbooks_is_the_same_in_smaller_parts(spark, monkeypatch)
     monkeypatch.setattr(sheets, "CELLS_PER_TASK", 500)
     rows.append(sorted(map(str, rebuilds.rebuild_from_workbooks(spark, root).collect())))
     assert rows[0] and rows[0] == rows[1]
+
+
+def test_rebuild_from_workbooks_reads_cells_in_small_pieces(spark, monkeypatch):
+    # Two tables and two lists of sheets come from the cells, and the legacy table; the fact table and the release don't.
+    assert [n > 5 for n in pieces_read(spark, monkeypatch, rebuilds.rebuild_from_workbooks)] == [True] * 5 + [False] * 2
