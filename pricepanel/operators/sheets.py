@@ -68,6 +68,11 @@ def history_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("file").startswith("history/"))
 
 
+def side_cells(cells: DataFrame, side: str) -> DataFrame:
+    """The cells of history workbooks from which :func:`extract_modern` takes one side."""
+    return history_cells(cells).where(F.col("sheet").startswith(LAYOUTS[side][1].prefix))
+
+
 def null_tokens(c: Column, tokens: tuple[str, ...] = (NA_TOKEN,)) -> Column:
     """The cell text, or NULL for a missing-value token."""
     return F.when(~c.isin(*tokens), c)

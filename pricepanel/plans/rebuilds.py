@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.config import PRODUCTS
 from pricepanel.functions import parse_amount
-from pricepanel.operators import panel, sheets
+from pricepanel.operators import panel
 from pricepanel.operators.editions import KEY, current_rows, keyed_rows, latest_edition_per_key
 from pricepanel.operators.quality import Check, failing_rows
 from pricepanel.operators.reshape import stack_by_name
@@ -21,7 +21,7 @@ from pricepanel.plans.editions import PARTITION, SIDES, merge_latest_editions, p
 from pricepanel.plans.panel import Panel
 from pricepanel.plans.quality import fact_checks
 from pricepanel.plans.reference_sql import FACT_ROWS_SQL, current_rows_sql
-from pricepanel.plans.workbooks import as_editions, ingest_modern_gross_sheets, ingest_modern_net_sheets, load_legacy_extractions
+from pricepanel.plans.workbooks import as_editions, extracted_modern, ingest_modern_gross_sheets, ingest_modern_net_sheets, load_legacy_extractions
 from pricepanel.sources import sinks
 from pricepanel.sources.tables import load_lookup, small_splits
 from pricepanel.streaming.jobs import FACT_TABLE_SCHEMA
@@ -39,8 +39,8 @@ def rebuild_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
     release = sinks.Release(spark, sinks.workspace(spark, root, "from_workbooks"))
     with small_splits(spark):
         loaded = {"legacy_prices": release.write("legacy_prices", load_legacy_extractions(p.cells))}
-        for side in SIDES:
-            rows, audit = sheets.extract_modern(p.cells, side)
+    for side in SIDES:
+        with extracted_modern(p.cells, side, release.target) as (rows, audit):
             release.write(f"quarantined_sheets_{side}", audit.where(~F.col("consistent")))
             loaded[f"modern_{side}"] = release.write(f"modern_{side}", as_editions(rows))
     fact = release.write("prices_long", Panel(spark, root, loaded).fact)

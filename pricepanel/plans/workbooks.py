@@ -6,6 +6,9 @@ which replaces a table atomically, and return the committed table read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,11 +155,20 @@ def _extraction_sql() -> str:
 INGEST_LEGACY_EXTRACTIONS_SQL = _extraction_sql()
 
 
+@contextmanager
+def extracted_modern(cells: DataFrame, side: str, base: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Rows and audit of :func:`sheets.extract_modern`, to be written within the block by tasks that read few cells each.
+
+    The side's cells lie under ``base`` meanwhile.
+    """
+    with small_splits(cells.sparkSession), sinks.in_small_files(sheets.side_cells(cells, side), f"{base}/cells_{side}", sheets.CELLS_PER_TASK) as few:
+        yield sheets.extract_modern(few, side)
+
+
 def _ingest_modern(spark: SparkSession, root: str, side: str) -> DataFrame:
-    rows, audit = sheets.extract_modern(Panel(spark, root).cells, side)
     base = sinks.workspace(spark, root, "raw")
     target = f"{base}/extracted_{side}"
-    with small_splits(spark):
+    with extracted_modern(Panel(spark, root).cells, side, base) as (rows, audit):
         sinks.publish_table(audit.where(~F.col("consistent")), f"{base}/quarantined_sheets_{side}")
         sinks.publish_table(rows, target)
     return sinks.read_published(spark, target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.config import MODERN_HEADERS, PRODUCTS, legacy_header_map
 from pricepanel.operators import sheets
-from pricepanel.plans import workbooks
+from pricepanel.plans import rebuilds, workbooks
 from pricepanel.sources.tables import CELLS_SCHEMA
 
 RATE = "Exchange\rRate\rTo €"
@@ -173,6 +173,20 @@ def test_cells_with_taxes_are_read_in_small_pieces(spark, monkeypatch):
     assert min(pieces_read(spark, monkeypatch, workbooks.ingest_modern_gross_sheets)) > 5
 
 
+@pytest.mark.parametrize("load", [workbooks.ingest_modern_net_sheets, workbooks.ingest_modern_gross_sheets, rebuilds.rebuild_from_workbooks])
+def test_cells_are_dealt_out_from_small_files_however_large_the_row_groups_are(spark, monkeypatch, load):
+    most, extract = [], sheets.extract_modern
+
+    def counted(cells, side):
+        most.append(cells.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0])
+        return extract(cells, side)
+
+    monkeypatch.setattr(sheets, "CELLS_PER_TASK", 20_000)
+    monkeypatch.setattr(sheets, "extract_modern", counted)
+    load(spark, sf_dir("sf0.01"))  # one row group of 213,675 cells
+    assert most and max(most) <= 20_000
+
+
 def test_legacy_extraction_headers(spark):
     cells = spark.read.schema(CELLS_SCHEMA).parquet(f"{sf_dir('sf0.001')}/bulletin_cells.parquet")
     legacy = sheets.extract_legacy(cells)
